@@ -181,18 +181,22 @@ def keyed(records: DataFrame, field: str) -> DataFrame:
     ).drop("_key_text")
 
 
-def batch_records(api: DataFrame) -> dict[str, DataFrame]:
-    """The batch's records per raw table, keyed, each with its order columns:
-    ``(key, key_problem, requested_at, response_id, p1, p2, record)``."""
+def batch_records(api: DataFrame) -> DataFrame:
+    """Every record of the batch in one table: ``(table_name, key, key_problem,
+    requested_at, response_id, p1, p2, record)``, where (requested_at, response_id,
+    p1, p2) is the record's position in request order. ``key`` is NULL for records
+    whose key fails the key rule. Jobs land this table once and derive every merge
+    and report from it, so the response bodies are parsed once per batch."""
     users = keyed(unwrap_user_records(api), "user_id").select(
-        "key", "key_problem", "requested_at", "response_id",
-        F.col("position").alias("p1"), F.lit(0).alias("p2"), "record",
+        F.lit("users_raw").alias("table_name"), "key", "key_problem", "requested_at",
+        "response_id", F.col("position").alias("p1"), F.lit(0).alias("p2"), "record",
     )
     teams = keyed(unwrap_team_records(api), "team_id").select(
-        "key", "key_problem", "requested_at", "response_id",
-        F.col("position").alias("p1"), F.lit(0).alias("p2"), "record",
+        F.lit("teams_raw").alias("table_name"), "key", "key_problem", "requested_at",
+        "response_id", F.col("position").alias("p1"), F.lit(0).alias("p2"), "record",
     )
     details = unwrap_team_details(api).select(
+        F.lit("team_members_raw").alias("table_name"),
         F.col("team_id").alias("key"),
         F.when(F.col("team_id").isNull(),
                F.when(_key_text(F.col("record"), "team_id").isNull(), "missing_key")
@@ -200,51 +204,47 @@ def batch_records(api: DataFrame) -> dict[str, DataFrame]:
         "requested_at", "response_id", F.lit(0).alias("p1"), F.lit(0).alias("p2"), "record",
     )
     goals = keyed(unwrap_goal_records(api), "goal_id").select(
-        "key", "key_problem", "requested_at", "response_id",
-        F.col("person_position").alias("p1"), F.col("goal_position").alias("p2"), "record",
+        F.lit("goals_raw").alias("table_name"), "key", "key_problem", "requested_at",
+        "response_id", F.col("person_position").alias("p1"), F.col("goal_position").alias("p2"),
+        "record",
     )
-    return {"users_raw": users, "teams_raw": teams, "team_members_raw": details, "goals_raw": goals}
+    return users.unionByName(teams).unionByName(details).unionByName(goals)
 
 
 RECORD_ORDER = ["requested_at", "response_id", "p1", "p2"]
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """Per key, the last valid record in request order: ``(key, requested_at,
-    response_id, record)``."""
-    valid = records.where(F.col("key").isNotNull())
-    return latest_per_key(valid, "key", RECORD_ORDER, ["requested_at", "response_id", "p1", "record"])
+def latest_records(records: DataFrame, table: str) -> DataFrame:
+    """Per key of ``table``, the last valid record in request order: ``(key,
+    requested_at, response_id, p1, p2, record)``."""
+    valid = records.where((F.col("table_name") == table) & F.col("key").isNotNull())
+    return latest_per_key(valid, "key", RECORD_ORDER, ["requested_at", "response_id", "p1", "p2", "record"])
 
 
-def keyed_record_rejects(api: DataFrame) -> DataFrame:
+KIND_OF_TABLE = {"users_raw": "user", "teams_raw": "team", "team_members_raw": "team_detail",
+                 "goals_raw": "goal"}
+
+
+def keyed_record_rejects(api: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Records skipped for a missing or non-integer key, and goal persons without a
     goal list: ``(response_id, kind, person_position, position, reason)``."""
-    users = keyed(unwrap_user_records(api), "user_id").where(F.col("key_problem").isNotNull())
-    teams = keyed(unwrap_team_records(api), "team_id").where(F.col("key_problem").isNotNull())
-    details = unwrap_team_details(api).where(F.col("team_id").isNull())
-    goals = keyed(unwrap_goal_records(api), "goal_id").where(F.col("key_problem").isNotNull())
-    no_list = goal_persons(api).where(F.col("person.people_goals").isNull())
-    null_int = F.lit(None).cast("int")
-    parts = [
-        users.select("response_id", F.lit("user").alias("kind"), null_int.alias("person_position"),
-                     F.col("position").cast("int"), F.col("key_problem").alias("reason")),
-        teams.select("response_id", F.lit("team").alias("kind"), null_int.alias("person_position"),
-                     F.col("position").cast("int"), F.col("key_problem").alias("reason")),
-        details.select("response_id", F.lit("team_detail").alias("kind"),
-                       null_int.alias("person_position"), F.lit(0).alias("position"),
-                       F.when(_key_text(F.col("record"), "team_id").isNull(), "missing_key")
-                       .otherwise("bad_key").alias("reason")),
-        goals.select("response_id", F.lit("goal").alias("kind"),
-                     F.col("person_position").cast("int"), F.col("goal_position").cast("int").alias("position"),
-                     F.col("key_problem").alias("reason")),
-        no_list.select("response_id", F.lit("person").alias("kind"),
-                       F.col("person_position").cast("int"), null_int.alias("position"),
-                       F.lit("no_people_goals").alias("reason")),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    records = batch_records(api) if records is None else records
+    kind = F.col("table_name")
+    for table, name in KIND_OF_TABLE.items():
+        kind = F.when(F.col("table_name") == table, name).otherwise(kind)
+    is_goal = F.col("table_name") == "goals_raw"
+    bad = records.where(F.col("key").isNull()).select(
+        "response_id",
+        kind.alias("kind"),
+        F.when(is_goal, F.col("p1")).cast("int").alias("person_position"),
+        F.when(is_goal, F.col("p2")).otherwise(F.col("p1")).cast("int").alias("position"),
+        F.col("key_problem").alias("reason"),
+    )
+    no_list = goal_persons(api).where(F.col("person.people_goals").isNull()).select(
+        "response_id", F.lit("person").alias("kind"), F.col("person_position").cast("int"),
+        F.lit(None).cast("int").alias("position"), F.lit("no_people_goals").alias("reason"),
+    )
+    return bad.unionByName(no_list)
 
 
 def latest_goal_versions(api: DataFrame) -> DataFrame:
@@ -263,22 +263,23 @@ def latest_goal_versions(api: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- merges
 
 
-def upsert_raw(target: DataFrame, api: DataFrame, table: str, load_ts: Column) -> DataFrame:
-    """The new state of raw table ``table`` after merging the batch's records."""
+def upsert_raw(target: DataFrame, records: DataFrame, table: str, load_ts: Column) -> DataFrame:
+    """The new state of raw table ``table`` after merging the batch's ``records``
+    (as :func:`batch_records` gives them)."""
     key, payload = RAW_TABLES[table]
-    latest = latest_records(batch_records(api)[table]).select(
+    latest = latest_records(records, table).select(
         F.col("key").alias(key), F.col("record").alias(payload)
     )
     return upsert_latest(target, latest, key, payload, load_ts)
 
 
 def okr_ingest_state(
-    raw: dict[str, DataFrame], api: DataFrame, load_ts: Column
+    raw: dict[str, DataFrame], records: DataFrame, load_ts: Column
 ) -> DataFrame:
     """All four new raw states as ``(table_name, key, datetime_load, payload)``."""
     out = None
     for table, (key, payload) in RAW_TABLES.items():
-        state = upsert_raw(raw[table], api, table, load_ts).select(
+        state = upsert_raw(raw[table], records, table, load_ts).select(
             F.lit(table).alias("table_name"), F.col(key).alias("key"), "datetime_load",
             F.col(payload).alias("payload"),
         )
@@ -286,16 +287,16 @@ def okr_ingest_state(
     return out
 
 
-def ingest_load_report(raw: dict[str, DataFrame], api: DataFrame) -> DataFrame:
+def ingest_load_report(raw: dict[str, DataFrame], records: DataFrame) -> DataFrame:
     """Per raw table: records received, rejected, distinct keys, inserted, updated.
 
     Records are first counted per key (rejected ones under a NULL key), so only one
     row per key meets the landed keys.
     """
     out = None
-    records = batch_records(api)
     for table, (key, _) in RAW_TABLES.items():
-        per_key = records[table].groupBy("key").agg(F.count("*").alias("_rows"))
+        per_key = records.where(F.col("table_name") == table).groupBy("key").agg(
+            F.count("*").alias("_rows"))
         landed = raw[table].select(F.col(key).alias("key")).distinct().withColumn(
             "_landed", F.lit(True)
         )
@@ -312,12 +313,12 @@ def ingest_load_report(raw: dict[str, DataFrame], api: DataFrame) -> DataFrame:
     return out
 
 
-def keys_missing_from_batch(raw: dict[str, DataFrame], api: DataFrame) -> DataFrame:
+def keys_missing_from_batch(raw: dict[str, DataFrame], records: DataFrame) -> DataFrame:
     """Landed keys the batch no longer returns (they stay as landed)."""
     out = None
-    records = batch_records(api)
     for table, (key, _) in RAW_TABLES.items():
-        brought = records[table].where(F.col("key").isNotNull()).select("key").distinct()
+        brought = records.where((F.col("table_name") == table) & F.col("key").isNotNull()).select(
+            "key").distinct()
         landed = raw[table].select(F.col(key).alias("key"), "datetime_load")
         missing = landed.join(brought, "key", "left_anti").select(
             F.lit(table).alias("table_name"), "key", "datetime_load"

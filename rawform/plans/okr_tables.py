@@ -24,9 +24,11 @@ from rawform.functions.json import (
     read_decimal,
     read_epoch,
     read_integer,
+    try_integer,
 )
 from rawform.functions.text import ustrip
 from rawform.operators.checks import foreign_key_violations, primary_key_violations
+from rawform.operators.hierarchy import walk_parents
 from rawform.sources.tables import RAW_TABLES
 
 
@@ -463,3 +465,44 @@ def member_email_mismatches(team_members_raw: DataFrame, users_raw: DataFrame) -
     differs = F.lower(ustrip(F.col("member_email"))) != F.lower(ustrip(F.col("user_email")))
     return both.where(differs).select(
         "team_id", "user_id", "member_email", "user_email").distinct()
+
+
+# ---------------------------------------------------------------- team hierarchy
+
+
+def team_edges(teams_raw: DataFrame) -> DataFrame:
+    """``(node, parent)`` per landed team: the parent is parent_team_id read as an
+    integer after stripping white space; '', null, absent or other text is no parent."""
+    parent = F.from_json(F.col("team_data"), "parent_team_id string")["parent_team_id"]
+    return teams_raw.select(F.col("team_id").alias("node"), try_integer(parent).alias("parent"))
+
+
+def team_ancestry(teams_raw: DataFrame) -> DataFrame:
+    """Every ancestor reached by walking each team's parent links, with its depth."""
+    walk = walk_parents(team_edges(teams_raw))
+    return walk.ancestors.select(
+        F.col("node").alias("team_id"), F.col("ancestor").alias("ancestor_id"),
+        F.col("depth").cast("int"))
+
+
+def broken_team_parents(teams_raw: DataFrame) -> DataFrame:
+    """Teams whose parent chain ends at a missing team or loops, and where."""
+    walk = walk_parents(team_edges(teams_raw))
+    return walk.broken.select(
+        F.col("node").alias("team_id"), "problem", F.col("at_node").alias("at_team"))
+
+
+def team_goal_rollup(teams_raw: DataFrame, goals_raw: DataFrame) -> DataFrame:
+    """Per landed team: its own goals and those of its whole subtree. Goals are
+    counted per team first, so the ancestry pairs only meet one row per team."""
+    teams = teams_raw.select("team_id").distinct()
+    direct = build_goals(goals_raw).where(F.col("goal_team_id").isNotNull()).groupBy(
+        F.col("goal_team_id").alias("team_id")).agg(F.count("*").alias("direct_goals"))
+    direct = direct.join(teams, "team_id", "left_semi")
+    below = team_ancestry(teams_raw).join(direct, "team_id").groupBy(
+        F.col("ancestor_id").alias("team_id")).agg(F.sum("direct_goals").alias("_below"))
+    out = teams.join(direct, "team_id", "left").join(below, "team_id", "left")
+    own = F.coalesce(F.col("direct_goals"), F.lit(0))
+    return out.select(
+        "team_id", own.cast("bigint").alias("direct_goals"),
+        (own + F.coalesce(F.col("_below"), F.lit(0))).cast("bigint").alias("subtree_goals"))

@@ -63,9 +63,11 @@ def append_run(df: DataFrame, path: str, run_id: str, partition_by: Sequence[str
     )
 
 
-def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    """The rows run ``run_id`` appended to the table at ``path``."""
-    return spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+def read_run(spark: SparkSession, path: str, run_id: str, schema: str | None = None) -> DataFrame:
+    """The rows run ``run_id`` appended to the table at ``path`` (``schema`` names the
+    table's columns, ``run_id string`` included)."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:

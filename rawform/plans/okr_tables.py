@@ -189,7 +189,7 @@ def _element_array(raw: DataFrame, key: str, payload: str, array_field: str,
     elems = F.from_json(F.col("_text"), f"array<struct<{_schema(fields).replace('` ', '`: ')}>>")
     bad_shape = (
         (F.col("_text").isNull() & field_present(F.col(payload), array_field))
-        | (F.col("_text").isNotNull() & elems.isNull())
+        | (F.col("_text").isNotNull() & (elems.isNull() | ~F.startswith(F.col("_text"), F.lit("["))))
         | F.exists(F.coalesce(elems, F.array()), lambda e: e.isNull())
     )
     checked = F.when(

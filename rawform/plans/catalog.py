@@ -172,26 +172,35 @@ def extract_screen_text(fetches: DataFrame, layout: CatalogLayout = DEFAULT_LAYO
     )
 
 
-def spec_rows(pairs: Column) -> Column:
+def spec_rows(df: DataFrame, pairs: str, keep) -> DataFrame:
     """Heading walk pairs to ``(heading, position, item)`` rows: keys and items stripped
     and lower-cased; equal headings merge, positions counting within the merged
-    heading in document order."""
-    cleaned = F.transform(
-        pairs,
-        lambda p: F.struct(
-            F.lower(ustrip(p["heading"])).alias("heading"), F.lower(ustrip(p["item"])).alias("item")
+    heading in document order.
+
+    The pairs are sorted by (heading, document index), so each merged heading is one
+    run of the sorted array and an item's position is its distance from the run's
+    first element (found with ``array_position``), all without leaving the JVM. The
+    sorted array and its headings are separate columns so each is computed once.
+    """
+    indexed = F.transform(
+        F.col(pairs),
+        lambda p, i: F.struct(
+            F.lower(ustrip(p["heading"])).alias("heading"), i.alias("idx"),
+            F.lower(ustrip(p["item"])).alias("item"),
         ),
     )
-    return F.transform(
-        cleaned,
-        lambda p, i: F.struct(
-            p["heading"].alias("heading"),
-            F.size(F.filter(F.slice(cleaned, 1, i), lambda q: q["heading"] == p["heading"])).alias(
-                "position"
-            ),
-            p["item"].alias("item"),
+    ordered = df.select(*keep, F.array_sort(indexed).alias("_ordered"))
+    with_heads = ordered.select(
+        *keep, "_ordered", F.transform("_ordered", lambda r: r["heading"]).alias("_heads"))
+    rows = F.transform(
+        "_ordered",
+        lambda r, j: F.struct(
+            r["heading"].alias("heading"),
+            (j - F.array_position(F.col("_heads"), r["heading"]) + 1).cast("int").alias("position"),
+            r["item"].alias("item"),
         ),
     )
+    return with_heads.select(*keep, F.inline(rows))
 
 
 def extract_specs(
@@ -199,8 +208,7 @@ def extract_specs(
 ) -> DataFrame:
     """One row per specification item: ``fetch_id, heading, position, item``."""
     read = read_pages(accepted_pages(fetches), (layout.specs_selector(),), keep=keep)
-    rows = read.select(*keep, F.inline(spec_rows(F.col("doc.specs"))))
-    return rows.select(*keep, "heading", F.col("position").cast("int"), "item")
+    return spec_rows(read.select(*keep, F.col("doc.specs").alias("_pairs")), "_pairs", list(keep))
 
 
 def spec_value_inventory(fetches: DataFrame, layout: CatalogLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -17,10 +17,13 @@ Reading rules, the lenient ones browsers and forgiving parsers share:
 
 from __future__ import annotations
 
+import sys
+
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -201,3 +204,8 @@ def select_elements(html: Column, selectors: tuple[Selector, ...] | list[Selecto
         return pd.DataFrame(rows, columns=[s.name for s in selectors])
 
     return read_pages(html)
+
+
+# Python workers receive this module's code with the UDF itself, so the reader run
+# on executors where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rawform.functions.html import Selector, select_elements
@@ -331,6 +331,17 @@ def product_price_history(
     )
 
 
+def price_changes(fetches: DataFrame, layout: CatalogLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every price change per product code: the run that starts at the change, when it
+    was first seen, and the old and new whole-dollar prices. Consecutive runs meet
+    through an equi-join on (id_num, run), whose key is unique per run."""
+    runs = product_price_history(fetches, layout)
+    before = runs.select("id_num", (F.col("run") + 1).alias("run"), F.col("price").alias("old_price"))
+    return runs.join(before, ["id_num", "run"]).select(
+        "id_num", "run", F.col("first_seen").alias("changed_at"), "old_price",
+        F.col("price").alias("new_price"), (F.col("price") - F.col("old_price")).alias("change"))
+
+
 def changed_page_snapshots(fetches: DataFrame) -> DataFrame:
     """Accepted pages whose HTML differs from the previous accepted page of the same
     URL (by fetched_at, fetch_id); each URL's first page is always kept.
@@ -450,6 +461,43 @@ def new_product_urls(
     return discover_links_dated(listings, layout).join(requested, "url", "left_anti")
 
 
+def crawl_coverage(listings: DataFrame, fetches: DataFrame,
+                   layout: CatalogLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Per listing day: distinct product links listed, and how many of them were
+    fetched successfully (status 200 with a body) on that UTC day, only on a later
+    day, or never on or after it.
+
+    Fetches are first reduced to distinct (url, fetch day), so a URL fetched many
+    times a day is one row per day; each listed (url, day) then finds the next fetch
+    day of its URL through a window over those few rows.
+    """
+    listed = (
+        listing_links(listings, layout)
+        .select("load_date", F.explode("hrefs").alias("href"))
+        .select(normalise_link(F.col("href"), layout).alias("url"), F.col("load_date").alias("day"))
+        .distinct()
+        .withColumn("_listed", F.lit(True))
+    )
+    fetched = (
+        accepted_pages(fetches)
+        .select("url", F.to_date("fetched_at").alias("day"))
+        .distinct()
+        .withColumn("_listed", F.lit(False))
+    )
+    both = listed.unionByName(fetched)
+    # A listing day sorts before fetches of the same day, so they count as that day.
+    ahead = Window.partitionBy("url").orderBy("day", F.col("_listed").desc()).rowsBetween(
+        0, Window.unboundedFollowing)
+    nxt = both.withColumn("_next_fetch", F.min(F.when(~F.col("_listed"), F.col("day"))).over(ahead))
+    per_link = nxt.where(F.col("_listed"))
+    return per_link.groupBy(F.col("day").alias("listing_day")).agg(
+        F.count("*").alias("listed_links"),
+        F.count_if(F.col("_next_fetch") == F.col("day")).alias("fetched_same_day"),
+        F.count_if(F.col("_next_fetch") > F.col("day")).alias("fetched_later"),
+        F.count_if(F.col("_next_fetch").isNull()).alias("never_fetched"),
+    )
+
+
 def listing_link_counts(listings: DataFrame, layout: CatalogLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Per listing fetch: grid links (repeats counted) and distinct product URLs; rows
     without a body or a grid give 0 and 0."""

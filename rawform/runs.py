@@ -70,6 +70,14 @@ def duplicate_page_fetches(spark, folder):
     return catalog.duplicate_page_fetches(_pages(spark, folder))
 
 
+def price_changes(spark, folder):
+    return catalog.price_changes(_pages(spark, folder))
+
+
+def crawl_coverage(spark, folder):
+    return catalog.crawl_coverage(_read(spark, folder, "listing_fetches"), _pages(spark, folder))
+
+
 def changed_page_snapshots(spark, folder):
     return catalog.changed_page_snapshots(_pages(spark, folder))
 

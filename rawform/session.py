@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED_FLAG = "rawform.package.shipped"
-
 # Runtime SQL settings the jobs need: timestamps are UTC, JSON documents may repeat
-# a key (the last value wins), and AQE splits skewed join partitions.
+# a key (the last value wins), AQE splits skewed join partitions, and Arrow batches
+# to Python stay small because one page body can reach a few hundred kilobytes.
 JOB_CONF = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -30,31 +27,9 @@ def prepare(spark: SparkSession) -> SparkSession:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             spark.sparkContext.setCheckpointDir(configured)
-    ship_package(spark)
     return spark
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers that run its UDFs.
-
-    An installed package is already on every worker. A package used from a source
-    checkout is zipped once and added with ``addPyFile``, which Spark distributes to
-    every executor.
-    """
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    if "site-packages" in package_dir or spark.conf.get(_SHIPPED_FLAG, None) == "true":
-        return
-    archive = os.path.join(tempfile.mkdtemp(prefix="rawform-"), "rawform.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_FLAG, "true")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -13,9 +13,12 @@ crawl or a pull (for re-extraction and for tests) as a join, not per-row lookups
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,3 +113,8 @@ def fetch_pages(urls: DataFrame, transport, num_partitions: int | None = None) -
     if num_partitions:
         spread = spread.repartition(num_partitions)
     return spread.mapInArrow(run, FETCH_SCHEMA)
+
+
+# Python workers receive this module's code with the UDF itself, so the transports run
+# on executors where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

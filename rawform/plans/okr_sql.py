@@ -336,3 +336,200 @@ SELECT response_id,
 FROM one
 WHERE regexp_matches(url, '/team/[^/?]+(\\?|$)') AND status <> 200
 """
+
+
+# ---------------------------------------------------------------- batch records
+
+_GOAL_PARAM = "TRY_CAST(regexp_extract(url, '[?&]goal_status=([^&#]*)', 1) AS INTEGER)"
+
+_RECORDS = f"""
+{_COUNTED.strip()},
+user_lists AS (
+  SELECT response_id, requested_at, json_extract(body, '$.data.user[*]') AS arr
+  FROM counted WHERE regexp_matches(url, '/user(\\?|$)')
+),
+team_lists AS (
+  SELECT response_id, requested_at, json_extract(body, '$.data.team[*]') AS arr
+  FROM counted WHERE regexp_matches(url, '/team(\\?|$)')
+),
+user_records AS (
+  SELECT response_id, requested_at, generate_subscripts(arr, 1) - 1 AS position,
+         unnest(arr) AS record FROM user_lists
+),
+team_records AS (
+  SELECT response_id, requested_at, generate_subscripts(arr, 1) - 1 AS position,
+         unnest(arr) AS record FROM team_lists
+),
+detail_records AS (
+  SELECT response_id, requested_at,
+         TRY_CAST(regexp_extract(url, '/team/([^/?#]+)', 1) AS BIGINT) AS requested_team_id,
+         json_extract(body, '$.data.team') AS record
+  FROM counted
+  WHERE regexp_matches(url, '/team/[^/?#]+(\\?|#|$)')
+    AND json_type(body, '$.data.team') IS NOT NULL AND json_type(body, '$.data.team') <> 'NULL'
+),
+persons AS (
+  SELECT response_id, requested_at, {_GOAL_PARAM} AS goal_status_param,
+         generate_subscripts(json_extract(body, '$.data.goal[*]'), 1) - 1 AS person_position,
+         unnest(json_extract(body, '$.data.goal[*]')) AS person
+  FROM counted WHERE regexp_matches(url, '/goal(\\?|$)')
+),
+goal_records AS (
+  SELECT response_id, requested_at, goal_status_param, person_position,
+         json_extract_string(person, '$.user_email') AS user_email,
+         generate_subscripts(json_extract(person, '$.people_goals[*]'), 1) - 1 AS goal_position,
+         unnest(json_extract(person, '$.people_goals[*]')) AS record
+  FROM persons
+  WHERE json_type(person, '$.people_goals') = 'ARRAY'
+),
+records AS (
+  SELECT 'users_raw' AS table_name, {_int('record', '$.user_id')} AS key,
+         json_type(record, '$.user_id') AS key_type, requested_at, response_id,
+         position AS p1, 0 AS p2, record FROM user_records
+  UNION ALL
+  SELECT 'teams_raw', {_int('record', '$.team_id')}, json_type(record, '$.team_id'),
+         requested_at, response_id, position, 0, record FROM team_records
+  UNION ALL
+  SELECT 'team_members_raw', {_int('record', '$.team_id')}, json_type(record, '$.team_id'),
+         requested_at, response_id, 0, 0, record FROM detail_records
+  UNION ALL
+  SELECT 'goals_raw', {_int('record', '$.goal_id')}, json_type(record, '$.goal_id'),
+         requested_at, response_id, person_position, goal_position, record FROM goal_records
+),
+latest AS (
+  SELECT table_name, key, arg_max(record, (requested_at, response_id, p1, p2)) AS record
+  FROM records WHERE key IS NOT NULL GROUP BY table_name, key
+)"""
+
+UNWRAP_USER_RECORDS_SQL = f"""
+WITH {_RECORDS}
+SELECT response_id, requested_at, CAST(position AS INTEGER) AS position, record FROM user_records
+"""
+
+UNWRAP_TEAM_RECORDS_SQL = f"""
+WITH {_RECORDS}
+SELECT response_id, requested_at, CAST(position AS INTEGER) AS position, record FROM team_records
+"""
+
+UNWRAP_TEAM_DETAILS_SQL = f"""
+WITH {_RECORDS}
+SELECT response_id, requested_at, requested_team_id, {_int('record', '$.team_id')} AS team_id,
+       record
+FROM detail_records
+"""
+
+UNWRAP_GOAL_RECORDS_SQL = f"""
+WITH {_RECORDS}
+SELECT response_id, requested_at, goal_status_param, CAST(person_position AS INTEGER) AS person_position,
+       CAST(goal_position AS INTEGER) AS goal_position, user_email, record
+FROM goal_records
+"""
+
+LATEST_GOAL_VERSIONS_SQL = f"""
+WITH {_RECORDS}
+SELECT key AS goal_id,
+       arg_max(requested_at, (requested_at, response_id, person_position, goal_position)) AS requested_at,
+       arg_max(response_id, (requested_at, response_id, person_position, goal_position)) AS response_id,
+       arg_max(goal_status_param, (requested_at, response_id, person_position, goal_position))
+         AS goal_status_param,
+       arg_max(record, (requested_at, response_id, person_position, goal_position)) AS goal_data
+FROM (SELECT *, {_int('record', '$.goal_id')} AS key FROM goal_records)
+WHERE key IS NOT NULL
+GROUP BY key
+"""
+
+
+def _upsert(table: str, key: str, payload: str) -> str:
+    return f"""
+SELECT COALESCE(t.datetime_load, TIMESTAMP '2026-11-01 00:00:00') AS datetime_load,
+       COALESCE(t.{key}, l.key) AS {key}, COALESCE(l.record, t.{payload}) AS {payload}
+FROM {table} t FULL OUTER JOIN (SELECT key, record FROM latest WHERE table_name = '{table}') l
+  ON t.{key} = l.key"""
+
+
+UPSERT_USERS_RAW_SQL = f"WITH {_RECORDS}" + _upsert("users_raw", "user_id", "user_data")
+UPSERT_TEAMS_RAW_SQL = f"WITH {_RECORDS}" + _upsert("teams_raw", "team_id", "team_data")
+UPSERT_TEAM_MEMBERS_RAW_SQL = f"WITH {_RECORDS}" + _upsert(
+    "team_members_raw", "team_id", "team_member_data")
+UPSERT_GOALS_RAW_SQL = f"WITH {_RECORDS}" + _upsert("goals_raw", "goal_id", "goal_data")
+
+_RAW = [("users_raw", "user_id", "user_data"), ("teams_raw", "team_id", "team_data"),
+        ("team_members_raw", "team_id", "team_member_data"), ("goals_raw", "goal_id", "goal_data")]
+
+OKR_INGEST_JOB_SQL = f"WITH {_RECORDS}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {k} AS key, datetime_load, {p} AS payload FROM ({_upsert(t, k, p)})"
+    for t, k, p in _RAW)
+
+KEYED_RECORD_REJECTS_SQL = f"""
+WITH {_RECORDS}
+SELECT response_id,
+       CASE table_name WHEN 'users_raw' THEN 'user' WHEN 'teams_raw' THEN 'team'
+            WHEN 'team_members_raw' THEN 'team_detail' ELSE 'goal' END AS kind,
+       CAST(CASE WHEN table_name = 'goals_raw' THEN p1 END AS INTEGER) AS person_position,
+       CAST(CASE WHEN table_name = 'goals_raw' THEN p2 ELSE p1 END AS INTEGER) AS position,
+       CASE WHEN key_type IS NULL OR key_type = 'NULL' THEN 'missing_key' ELSE 'bad_key' END AS reason
+FROM records WHERE key IS NULL
+UNION ALL
+SELECT response_id, 'person', CAST(person_position AS INTEGER), NULL, 'no_people_goals'
+FROM persons
+WHERE json_type(person, '$.people_goals') IS NULL OR json_type(person, '$.people_goals') = 'NULL'
+"""
+
+INGEST_LOAD_REPORT_SQL = f"WITH {_RECORDS}\n" + "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE key IS NULL) AS rejected,
+       COUNT(DISTINCT key) AS distinct_keys,
+       COUNT(DISTINCT key) FILTER (WHERE key NOT IN (SELECT {k} FROM {t})) AS inserted,
+       COUNT(DISTINCT key) FILTER (WHERE key IN (SELECT {k} FROM {t})) AS updated
+FROM records WHERE table_name = '{t}'""" for t, k, _ in _RAW)
+
+KEYS_MISSING_FROM_BATCH_SQL = f"WITH {_RECORDS}\n" + "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, {k} AS key, datetime_load FROM {t}
+WHERE {k} NOT IN (SELECT key FROM records WHERE table_name = '{t}' AND key IS NOT NULL)"""
+                                                                       for t, k, _ in _RAW)
+
+GOAL_STATUS_TRANSITIONS_SQL = f"""
+WITH {_RECORDS},
+new AS (SELECT key AS goal_id, {_int('record', '$.goal_status', 'INTEGER')} AS new_status
+        FROM latest WHERE table_name = 'goals_raw'),
+old AS (SELECT goal_id, {_int('goal_data', '$.goal_status', 'INTEGER')} AS old_status FROM goals_raw)
+SELECT old.goal_id, old_status, new_status FROM old JOIN new ON old.goal_id = new.goal_id
+WHERE old_status IS DISTINCT FROM new_status
+"""
+
+PAYLOAD_SHAPE_REPORT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, field, COUNT(*) AS documents,
+       COUNT(*) FILTER (WHERE kind = 'null') AS null_values,
+       COALESCE(list_sort(list(DISTINCT kind) FILTER (WHERE kind <> 'null')), []) AS kinds
+FROM (
+  SELECT DISTINCT {k} AS k, field,
+         CASE json_type({p}, '$."' || field || '"')
+              WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+              WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind
+  FROM (SELECT {k}, {p}, unnest(json_keys({p})) AS field FROM {t})
+)
+GROUP BY field""" for t, k, p in _RAW)
+
+MEMBER_EMAIL_MISMATCHES_SQL = f"""
+WITH members AS ({BUILD_TEAM_MEMBERS_SQL}),
+users AS ({BUILD_USERS_SQL})
+SELECT DISTINCT m.team_id, m.id AS user_id, m.email AS member_email, u.email AS user_email
+FROM members m JOIN users u ON u.user_id = m.id
+WHERE m.id IS NOT NULL AND m.email IS NOT NULL AND u.email IS NOT NULL
+  AND lower(regexp_replace(m.email, '^\\s+|\\s+$', '', 'g'))
+      <> lower(regexp_replace(u.email, '^\\s+|\\s+$', '', 'g'))
+"""
+
+# Queries above whose output holds JSON documents: compare those columns as JSON values.
+JSON_COLUMNS = {
+    "unwrap_user_records": (3,),
+    "unwrap_team_records": (3,),
+    "unwrap_team_details": (4,),
+    "unwrap_goal_records": (6,),
+    "latest_goal_versions": (4,),
+    "upsert_users_raw": (2,),
+    "upsert_teams_raw": (2,),
+    "upsert_team_members_raw": (2,),
+    "upsert_goals_raw": (2,),
+    "okr_ingest_job": (3,),
+}

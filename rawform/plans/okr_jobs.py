@@ -91,6 +91,45 @@ def okr_ingest_then_refresh(spark: SparkSession, api: DataFrame, goals_raw: Data
                         "goal_modified_at")
 
 
+def okr_daily_pull(spark: SparkSession, transport, raw: dict[str, DataFrame], root: str,
+                   load_ts: Column, base_url: str = "https://okr.example.org/api",
+                   list_paths: tuple[str, ...] = ("/user?include=org_members",
+                                                  "/team?include=org_teams",
+                                                  "/goal?goal_status=1", "/goal?goal_status=2"),
+                   num_partitions: int | None = None) -> DataFrame:
+    """A whole pull from the API: request the list endpoints, land the responses, then
+    plan one detail request per landed or listed team, land those responses too, and
+    merge everything into the raw tables (published as one version under ``root``).
+
+    Responses are landed before anything branches on them, so a task that Spark runs
+    twice cannot make the merge see two different answers. The team list is merged
+    before the detail requests are planned from it. Returns the four new states.
+    """
+    from rawform.operators.sequence import stamp_ids
+    from rawform.sources.tables import append_run, read_run
+
+    version = new_version_id()
+    landed_path = f"{root}/api_responses"
+    schema = "response_id bigint, requested_at timestamp, url string, status int, body string, run_id string"
+
+    def land(urls: DataFrame, start_id: int) -> DataFrame:
+        fetched = fetch_pages(urls, transport, num_partitions)
+        stamped = stamp_ids(fetched, ["fetched_at", "url"], start_id=start_id, name="response_id")
+        append_run(stamped.select("response_id", F.col("fetched_at").alias("requested_at"), "url",
+                                  "status", "body"), landed_path, f"{version}-{start_id}")
+        return read_run(spark, landed_path, f"{version}-{start_id}", schema)
+
+    lists = spark.createDataFrame([(base_url + p,) for p in list_paths], "url string")
+    listed = land(lists, 0)
+    teams_state = upsert_raw(raw["teams_raw"], batch_records(listed), "teams_raw", load_ts)
+    tables = TableSet(spark, root)
+    teams_state = tables.stage("teams_raw_listed", teams_state, version)
+    requests = plan_team_detail_requests(teams_state, listed, base_url)
+    first_detail_id = listed.agg(F.max("response_id")).first()[0] or 0
+    details = land(requests.select("url"), int(first_detail_id))
+    return okr_ingest_job(spark, listed.unionByName(details), raw, root, load_ts, version)
+
+
 def fetch_team_details(teams_raw: DataFrame, api: DataFrame, transport,
                        base_url: str = "https://okr.example.org/api",
                        num_partitions: int | None = None) -> DataFrame:

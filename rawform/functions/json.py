@@ -52,11 +52,6 @@ def read_integer(text: Column, field: str, dtype: str = "bigint") -> Column:
 EPOCH_INT_TYPE = "int"
 
 
-def try_epoch(text: Column) -> Column:
-    """UTC timestamp from epoch seconds in ``text``, or NULL when it is not an integer."""
-    return F.timestamp_seconds(try_integer(text, EPOCH_INT_TYPE).cast("bigint"))
-
-
 def epoch_ok(text: Column) -> Column:
     return integer_ok(text, EPOCH_INT_TYPE)
 

@@ -1,4 +1,4 @@
-"""Keyed loads: last-write-wins upserts, first-write-wins inserts and load accounting.
+"""Keyed loads: last-write-wins upserts and first-write-wins inserts.
 
 Merges are pure functions returning the new state (or the rows to add); writing is a
 separate step. Every merge takes an explicit total order, because Spark has no
@@ -68,15 +68,3 @@ def insert_if_absent(
     keep = [c for c in batch.columns if c not in keys]
     firsts = first_per_key(batch, keys, order, keep)
     return firsts.join(present_keys.select(*keys).distinct(), on=list(keys), how="left_anti")
-
-
-def merge_report(present_keys: DataFrame, batch_keys: DataFrame, key: str) -> DataFrame:
-    """Counts for one keyed load: distinct keys, how many are new and how many known."""
-    distinct = batch_keys.select(key).distinct()
-    known = present_keys.select(F.col(key).alias("_k")).distinct()
-    flagged = distinct.join(known, distinct[key] == known["_k"], "left")
-    return flagged.agg(
-        F.count("*").alias("distinct_keys"),
-        F.count_if(F.col("_k").isNull()).alias("inserted"),
-        F.count_if(F.col("_k").isNotNull()).alias("updated"),
-    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rawform.functions.json import canonical_json, is_valid_json, try_integer
 from rawform.operators.loads import latest_per_key, upsert_latest
-from rawform.sources.responses import one_per_response
+from rawform.sources.responses import counted_responses, one_per_response
 from rawform.sources.tables import RAW_TABLES
 
 # One parse of a response body: the records stay JSON text for later, typed reading.
@@ -56,9 +56,7 @@ def goal_status_param(url: Column) -> Column:
 
 def envelopes(api: DataFrame) -> DataFrame:
     """Counted responses with their endpoint and the parsed envelope ``env``."""
-    ok = one_per_response(api.where((F.col("status") == 200) & F.col("body").isNotNull()))
-    ok = ok.where(is_valid_json(F.col("body")))
-    return ok.select(
+    return counted_responses(api).select(
         "response_id",
         "requested_at",
         "url",

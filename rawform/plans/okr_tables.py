@@ -27,7 +27,7 @@ from rawform.functions.json import (
     try_integer,
 )
 from rawform.functions.text import ustrip
-from rawform.operators.checks import foreign_key_violations, primary_key_violations
+from rawform.operators.checks import foreign_key_violations, primary_key_violations, row_counts
 from rawform.operators.hierarchy import walk_parents
 from rawform.sources.tables import RAW_TABLES
 
@@ -298,10 +298,8 @@ def key_check_summary(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def raw_table_row_counts(raw: dict[str, DataFrame]) -> DataFrame:
-    return _union([
-        raw[t].agg(F.count("*").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
-        for t in RAW_TABLES
-    ])
+    """Row count of each raw table (0 for an empty one), the probe run before loads."""
+    return row_counts({t: raw[t] for t in RAW_TABLES})
 
 
 def _failures(df: DataFrame, table: str, key: str, payload: str, fields: list[Field],

@@ -68,13 +68,3 @@ def read_run(spark: SparkSession, path: str, run_id: str, schema: str | None = N
     table's columns, ``run_id string`` included)."""
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
-
-
-def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows appended to the table at ``path`` so far (empty if nothing was)."""
-    try:
-        return spark.read.parquet(path).drop("run_id")
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise

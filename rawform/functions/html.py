@@ -203,7 +203,9 @@ def select_elements(html: Column, selectors: tuple[Selector, ...] | list[Selecto
         rows = [read_page(page, selectors) for page in pages]
         return pd.DataFrame(rows, columns=[s.name for s in selectors])
 
-    return read_pages(html)
+    # Marked non-deterministic so the optimizer never copies the call into a pushed-down
+    # filter, which would parse every page twice.
+    return read_pages.asNondeterministic()(html)
 
 
 # Python workers receive this module's code with the UDF itself, so the reader run

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rawform.functions.json import canonical_json, is_valid_json, try_integer
 from rawform.operators.loads import latest_per_key, upsert_latest
-from rawform.sources.responses import counted_responses, one_per_response
+from rawform.sources.responses import answered_responses, one_row_per_response
 from rawform.sources.tables import RAW_TABLES
 
 # One parse of a response body: the records stay JSON text for later, typed reading.
@@ -55,8 +55,9 @@ def goal_status_param(url: Column) -> Column:
 
 
 def envelopes(api: DataFrame) -> DataFrame:
-    """Counted responses with their endpoint and the parsed envelope ``env``."""
-    return counted_responses(api).select(
+    """Answered responses with their endpoint and the parsed envelope ``env``; a
+    replayed response appears once per copy."""
+    return answered_responses(api).select(
         "response_id",
         "requested_at",
         "url",
@@ -68,7 +69,6 @@ def envelopes(api: DataFrame) -> DataFrame:
 def gate_api_responses(api: DataFrame) -> DataFrame:
     """Responses that contribute no records, with the first reason: 'status',
     'empty_body', 'bad_json' or 'no_envelope' (the endpoint's path is missing)."""
-    one = one_per_response(api)
     kind = endpoint_kind(F.col("url"))
     env = F.from_json("body", ENVELOPE_SCHEMA)["data"]
     expected = (
@@ -83,22 +83,23 @@ def gate_api_responses(api: DataFrame) -> DataFrame:
         .when(~is_valid_json(F.col("body")), "bad_json")
         .when(~expected, "no_envelope")
     )
-    return one.select("response_id", "url", "status", reason.alias("reason")).where(
+    rejected = api.select("response_id", "url", "status", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+    return one_row_per_response(rejected)
 
 
 # ---------------------------------------------------------------- unwrapping
 
 
-def unwrap_user_records(api: DataFrame) -> DataFrame:
+def _user_rows(api: DataFrame) -> DataFrame:
     env = envelopes(api).where(F.col("kind") == "user")
     return env.select(
         "response_id", "requested_at", F.posexplode("env.data.user").alias("position", "record")
     )
 
 
-def unwrap_team_records(api: DataFrame) -> DataFrame:
+def _team_rows(api: DataFrame) -> DataFrame:
     env = envelopes(api).where(F.col("kind") == "team")
     return env.select(
         "response_id",
@@ -107,8 +108,7 @@ def unwrap_team_records(api: DataFrame) -> DataFrame:
     )
 
 
-def unwrap_team_details(api: DataFrame) -> DataFrame:
-    """One row per team detail response, keyed by the team id its body names."""
+def _detail_rows(api: DataFrame) -> DataFrame:
     env = envelopes(api).where((F.col("kind") == "team_detail") & F.col("env.data.team").isNotNull())
     record = F.col("env.data.team")
     return env.select(
@@ -121,7 +121,7 @@ def unwrap_team_details(api: DataFrame) -> DataFrame:
 
 
 def goal_persons(api: DataFrame) -> DataFrame:
-    """One row per person of each goal list response."""
+    """One row per person of each goal list response (once per copy of a replay)."""
     env = envelopes(api).where(F.col("kind") == "goal")
     return env.select(
         "response_id",
@@ -131,9 +131,8 @@ def goal_persons(api: DataFrame) -> DataFrame:
     )
 
 
-def unwrap_goal_records(api: DataFrame) -> DataFrame:
-    persons = goal_persons(api)
-    return persons.select(
+def _goal_rows(api: DataFrame) -> DataFrame:
+    return goal_persons(api).select(
         "response_id",
         "requested_at",
         "goal_status_param",
@@ -146,9 +145,30 @@ def unwrap_goal_records(api: DataFrame) -> DataFrame:
     )
 
 
+def unwrap_user_records(api: DataFrame) -> DataFrame:
+    """One row per element of ``data.user`` in the user list responses."""
+    return one_row_per_response(_user_rows(api), ("response_id", "position"))
+
+
+def unwrap_team_records(api: DataFrame) -> DataFrame:
+    """One row per element of ``data.team`` in the team list responses."""
+    return one_row_per_response(_team_rows(api), ("response_id", "position"))
+
+
+def unwrap_team_details(api: DataFrame) -> DataFrame:
+    """One row per team detail response, keyed by the team id its body names."""
+    return one_row_per_response(_detail_rows(api))
+
+
+def unwrap_goal_records(api: DataFrame) -> DataFrame:
+    """One row per goal record of each person of the goal list responses."""
+    return one_row_per_response(
+        _goal_rows(api), ("response_id", "person_position", "goal_position"))
+
+
 def goals_per_person(api: DataFrame) -> DataFrame:
     """Per goal list response and person: the email and how many goals are listed."""
-    return goal_persons(api).select(
+    rows = goal_persons(api).select(
         "response_id",
         "person_position",
         F.col("person.user_email").alias("user_email"),
@@ -159,6 +179,7 @@ def goals_per_person(api: DataFrame) -> DataFrame:
         "user_email",
         F.when(F.col("goal_count") >= 0, F.col("goal_count")).alias("goal_count"),
     )
+    return one_row_per_response(rows, ("response_id", "person_position"))
 
 
 # ---------------------------------------------------------------- keys
@@ -184,16 +205,18 @@ def batch_records(api: DataFrame) -> DataFrame:
     requested_at, response_id, p1, p2, record)``, where (requested_at, response_id,
     p1, p2) is the record's position in request order. ``key`` is NULL for records
     whose key fails the key rule. Jobs land this table once and derive every merge
-    and report from it, so the response bodies are parsed once per batch."""
-    users = keyed(unwrap_user_records(api), "user_id").select(
+    and report from it, so the response bodies are parsed once per batch. A replayed
+    response contributes its records once per copy; winners are unaffected, and
+    counts use distinct positions."""
+    users = keyed(_user_rows(api), "user_id").select(
         F.lit("users_raw").alias("table_name"), "key", "key_problem", "requested_at",
         "response_id", F.col("position").alias("p1"), F.lit(0).alias("p2"), "record",
     )
-    teams = keyed(unwrap_team_records(api), "team_id").select(
+    teams = keyed(_team_rows(api), "team_id").select(
         F.lit("teams_raw").alias("table_name"), "key", "key_problem", "requested_at",
         "response_id", F.col("position").alias("p1"), F.lit(0).alias("p2"), "record",
     )
-    details = unwrap_team_details(api).select(
+    details = _detail_rows(api).select(
         F.lit("team_members_raw").alias("table_name"),
         F.col("team_id").alias("key"),
         F.when(F.col("team_id").isNull(),
@@ -201,7 +224,7 @@ def batch_records(api: DataFrame) -> DataFrame:
                .otherwise("bad_key")).alias("key_problem"),
         "requested_at", "response_id", F.lit(0).alias("p1"), F.lit(0).alias("p2"), "record",
     )
-    goals = keyed(unwrap_goal_records(api), "goal_id").select(
+    goals = keyed(_goal_rows(api), "goal_id").select(
         F.lit("goals_raw").alias("table_name"), "key", "key_problem", "requested_at",
         "response_id", F.col("person_position").alias("p1"), F.col("goal_position").alias("p2"),
         "record",
@@ -242,12 +265,13 @@ def keyed_record_rejects(api: DataFrame, records: DataFrame | None = None) -> Da
         "response_id", F.lit("person").alias("kind"), F.col("person_position").cast("int"),
         F.lit(None).cast("int").alias("position"), F.lit("no_people_goals").alias("reason"),
     )
-    return bad.unionByName(no_list)
+    return one_row_per_response(
+        bad.unionByName(no_list), ("response_id", "kind", "person_position", "position"))
 
 
 def latest_goal_versions(api: DataFrame) -> DataFrame:
     """From the batch alone, the winning record of each goal across all goal pulls."""
-    goals = keyed(unwrap_goal_records(api), "goal_id").where(F.col("key").isNotNull())
+    goals = keyed(_goal_rows(api), "goal_id").where(F.col("key").isNotNull())
     win = latest_per_key(
         goals, "key", ["requested_at", "response_id", "person_position", "goal_position"],
         ["requested_at", "response_id", "goal_status_param", "record"],
@@ -293,8 +317,9 @@ def ingest_load_report(raw: dict[str, DataFrame], records: DataFrame) -> DataFra
     """
     out = None
     for table, (key, _) in RAW_TABLES.items():
-        per_key = records.where(F.col("table_name") == table).groupBy("key").agg(
-            F.count("*").alias("_rows"))
+        positions = records.where(F.col("table_name") == table).select(
+            "key", "response_id", "p1", "p2").distinct()
+        per_key = positions.groupBy("key").agg(F.count("*").alias("_rows"))
         landed = raw[table].select(F.col(key).alias("key")).distinct().withColumn(
             "_landed", F.lit(True)
         )
@@ -357,7 +382,7 @@ def goal_status_transitions(goals_raw: DataFrame, api: DataFrame) -> DataFrame:
 def skipped_team_details(api: DataFrame, team_members_raw: DataFrame) -> DataFrame:
     """Failed team detail requests (skipped by the ingest), whether the team's member
     document stays as previously landed, and whether a later request recovered it."""
-    one = one_per_response(api).withColumn("_kind", endpoint_kind(F.col("url")))
+    one = api.withColumn("_kind", endpoint_kind(F.col("url")))
     failed = one.where((F.col("_kind") == "team_detail") & (F.col("status") != 200))
     recovered = (
         one.where((F.col("_kind") == "team_detail") & (F.col("status") == 200)
@@ -367,9 +392,9 @@ def skipped_team_details(api: DataFrame, team_members_raw: DataFrame) -> DataFra
     landed = team_members_raw.select(F.col("team_id").alias("_tid")).distinct().withColumn(
         "landed", F.lit(True)
     )
-    out = failed.select(
+    out = one_row_per_response(failed.select(
         "response_id", requested_team_id(F.col("url")).alias("requested_team_id"), "status", "url"
-    )
+    ))
     out = out.join(recovered, "url", "left").join(
         landed, out["requested_team_id"] == landed["_tid"], "left"
     )
@@ -385,7 +410,7 @@ def plan_team_detail_requests(
 ) -> DataFrame:
     """One detail request per team key landed or listed in this batch. The access
     token is added by the transport, never stored in the URL."""
-    listed = keyed(unwrap_team_records(api), "team_id").where(F.col("key").isNotNull())
+    listed = keyed(_team_rows(api), "team_id").where(F.col("key").isNotNull())
     keys = teams_raw.select("team_id").unionByName(listed.select(F.col("key").alias("team_id")))
     return keys.distinct().select(
         "team_id", F.concat(F.lit(base_url + "/team/"), F.col("team_id").cast("string")).alias("url")

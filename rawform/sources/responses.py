@@ -31,13 +31,16 @@ def gate_page_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def one_per_response(api: DataFrame) -> DataFrame:
-    """Replayed rows of one response collapse to one row (replays are exact copies)."""
-    return api.dropDuplicates(["response_id"])
-
-
-def counted_responses(api: DataFrame) -> DataFrame:
+def answered_responses(api: DataFrame) -> DataFrame:
     """API responses that can contribute records: status 200 with a body that is valid
-    JSON, one row per response_id."""
+    JSON. Replayed rows of one response are exact copies and stay in: every merge picks
+    its winners with ``max_by`` over a total order, which copies cannot change, and
+    counts are taken over distinct positions. Not collapsing them here saves a shuffle
+    of every response body."""
     ok = api.where((F.col("status") == 200) & F.col("body").isNotNull())
-    return one_per_response(ok).where(is_valid_json(F.col("body")))
+    return ok.where(is_valid_json(F.col("body")))
+
+
+def one_row_per_response(rows: DataFrame, keys=("response_id",)) -> DataFrame:
+    """Collapse the copies a replayed response leaves, on (narrow) derived rows."""
+    return rows.dropDuplicates(list(keys))

@@ -25,16 +25,47 @@ from pyspark.sql import functions as F
 FETCH_SCHEMA = "url string, status int, body string, fetched_at timestamp"
 
 
+# Answers worth asking again after a pause: rate limiting and passing server errors.
+RETRY_STATUSES = frozenset([429, 500, 502, 503, 504])
+
+
+def with_retries(get, retries: int, delay: float, sleep=None):
+    """Wrap ``get`` so a network failure (status None) or a status in
+    ``RETRY_STATUSES`` is retried up to ``retries`` times, waiting ``delay`` seconds
+    and doubling the wait each time. The last answer is returned either way."""
+    import time
+
+    pause = sleep or time.sleep
+
+    def retrying(url: str):
+        wait = delay
+        status, body = get(url)
+        for _ in range(retries):
+            if status is not None and status not in RETRY_STATUSES:
+                break
+            pause(wait)
+            wait *= 2
+            status, body = get(url)
+        return status, body
+
+    return retrying
+
+
 class HttpTransport:
     """GET over HTTP(S) with ``params`` (for example an access token) added to every
     request's query string. Network failures are recorded as status NULL with the
-    error text as body, so one bad host does not fail the job."""
+    error text as body, so one bad host does not fail the job; failures and
+    rate-limit or server-error answers are retried ``retries`` times with a doubling
+    pause starting at ``retry_delay`` seconds."""
 
     def __init__(self, params: Mapping[str, str] | None = None, timeout: float = 30.0,
-                 headers: Mapping[str, str] | None = None):
+                 headers: Mapping[str, str] | None = None, retries: int = 5,
+                 retry_delay: float = 1.0):
         self.params = dict(params or {})
         self.timeout = timeout
         self.headers = dict(headers or {})
+        self.retries = retries
+        self.retry_delay = retry_delay
 
     def open(self):
         import urllib.parse
@@ -57,7 +88,7 @@ class HttpTransport:
             except (urllib.error.URLError, OSError) as err:
                 return None, f"{type(err).__name__}: {err}"
 
-        return get
+        return with_retries(get, self.retries, self.retry_delay)
 
 
 class ArchiveTransport:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from rawform.plans import okr_api, okr_jobs
-from rawform.sources.http import ArchiveTransport, fetch_pages
+from rawform.sources.http import ArchiveTransport, fetch_pages, with_retries
 from rawform.sources.tables import RAW_TABLES, landed
 
 
@@ -67,3 +67,12 @@ def test_daily_pull_lands_teams_before_planning_details(spark, work_dir):
     assert sorted(r.url for r in requested.collect()) == sorted(r.url for r in planned.collect())
     teams = state.where(F.col("table_name") == "team_members_raw").count()
     assert teams >= raw["team_members_raw"].count()
+
+
+def test_retries_until_a_final_answer():
+    answers = iter([(503, None), (None, "reset"), (200, "ok")])
+    waits = []
+    get = with_retries(lambda url: next(answers), retries=5, delay=1.0, sleep=waits.append)
+    assert get("https://a/1") == (200, "ok") and waits == [1.0, 2.0]
+    gone = with_retries(lambda url: (404, None), retries=5, delay=1.0, sleep=waits.append)
+    assert gone("https://a/2") == (404, None) and waits == [1.0, 2.0]

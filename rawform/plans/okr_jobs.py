@@ -17,7 +17,7 @@ from rawform.plans.okr_api import (
 from rawform.plans.okr_tables import key_check_summary, typed_tables
 from rawform.operators.checks import primary_key_violations
 from rawform.operators.checks import foreign_key_violations
-from rawform.sources.http import fetch_pages
+from rawform.sources.http import fetch_by_key, fetch_pages
 from rawform.sources.tables import RAW_TABLES
 from rawform.sources.versions import TableSet, new_version_id
 
@@ -135,6 +135,5 @@ def fetch_team_details(teams_raw: DataFrame, api: DataFrame, transport,
                        num_partitions: int | None = None) -> DataFrame:
     """Request the detail document of every landed or listed team; ``(team_id, url,
     status, body, fetched_at)``. Failures are kept; the ingest skips them."""
-    requests = plan_team_detail_requests(teams_raw, api, base_url)
-    fetched = fetch_pages(requests.select("url"), transport, num_partitions)
-    return requests.join(fetched, "url").select("team_id", "url", "status", "body", "fetched_at")
+    keys = plan_team_detail_requests(teams_raw, api, base_url).select("team_id")
+    return fetch_by_key(keys, "team_id", base_url + "/team/%s", transport, num_partitions)

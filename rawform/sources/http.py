@@ -117,6 +117,17 @@ class ArchiveTransport:
         )
 
 
+def fetch_by_key(keys: DataFrame, key: str, url_template: str, transport,
+                 num_partitions: int | None = None) -> DataFrame:
+    """One detail request per distinct value of ``key``: the URL is ``url_template``
+    with the key in place of ``%s`` (``format_string``). Returns ``(key, url, status,
+    body, fetched_at)``; failed requests are kept for the caller to gate."""
+    requests = keys.select(key).distinct().select(
+        key, F.format_string(url_template, F.col(key).cast("string")).alias("url"))
+    fetched = fetch_pages(requests.select("url"), transport, num_partitions)
+    return requests.join(fetched, "url").select(key, "url", "status", "body", "fetched_at")
+
+
 def fetch_pages(urls: DataFrame, transport, num_partitions: int | None = None) -> DataFrame:
     """``(url, status, body, fetched_at)`` for every row of ``urls`` (column ``url``)."""
     if hasattr(transport, "fetch_frame"):

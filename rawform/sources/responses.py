@@ -44,3 +44,28 @@ def answered_responses(api: DataFrame) -> DataFrame:
 def one_row_per_response(rows: DataFrame, keys=("response_id",)) -> DataFrame:
     """Collapse the copies a replayed response leaves, on (narrow) derived rows."""
     return rows.dropDuplicates(list(keys))
+
+
+class RejectedResponses(Exception):
+    """Raised by :func:`gate_responses` in fail mode, before anything is written."""
+
+
+def gate_responses(responses: DataFrame, on_error: str = "quarantine",
+                   body: str = "body") -> tuple[DataFrame, DataFrame]:
+    """Split fetched responses into ``(ok, rejected)``: ok answered 200 with a body;
+    rejected carry a ``reason`` ('status' or 'empty_body'). With ``on_error="fail"``
+    any rejected response raises :class:`RejectedResponses` instead, as a list call
+    whose failure must stop the run; with ``"quarantine"`` the caller lands the
+    rejected rows and carries on, as for detail requests that may be skipped."""
+    accepted = page_accepted(F.col("status"), F.col(body))
+    ok = responses.where(accepted)
+    rejected = responses.where(~accepted).withColumn(
+        "reason", F.when(F.col("status").isNull() | (F.col("status") != 200), "status")
+        .otherwise("empty_body"))
+    if on_error == "fail":
+        first = rejected.select("status", "reason").first()
+        if first is not None:
+            raise RejectedResponses(f"a response was rejected: {first.reason} {first.status}")
+    elif on_error != "quarantine":
+        raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
+    return ok, rejected

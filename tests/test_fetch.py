@@ -76,3 +76,30 @@ def test_retries_until_a_final_answer():
     assert get("https://a/1") == (200, "ok") and waits == [1.0, 2.0]
     gone = with_retries(lambda url: (404, None), retries=5, delay=1.0, sleep=waits.append)
     assert gone("https://a/2") == (404, None) and waits == [1.0, 2.0]
+
+
+def test_fetch_by_key_and_gate(spark):
+    from rawform.sources.http import fetch_by_key
+    from rawform.sources.responses import RejectedResponses, gate_responses
+
+    keys = spark.createDataFrame([(1,), (2,), (1,)], "team_id bigint")
+    fetched = fetch_by_key(keys, "team_id", "https://a/team/%s",
+                           FakeTransport({"https://a/team/1": "{}"}))
+    ok, rejected = gate_responses(fetched)
+    assert [r.team_id for r in ok.collect()] == [1]
+    assert [(r.team_id, r.reason) for r in rejected.collect()] == [(2, "status")]
+    try:
+        gate_responses(fetched, on_error="fail")
+        raise AssertionError("a rejected response must fail the gate")
+    except RejectedResponses:
+        pass
+
+
+def test_stamp_load_adds_id_and_time(spark):
+    from rawform.operators.sequence import stamp_load
+
+    df = spark.createDataFrame([(3,), (1,), (2,)], "o int")
+    rows = stamp_load(df, F.lit("2026-11-01").cast("date"), ["o"], 10, time_name="date").collect()
+    ordered = sorted(rows, key=lambda r: r.o)
+    assert [r.id for r in ordered] == sorted(r.id for r in rows) and ordered[0].id > 10
+    assert {r.date for r in rows} == {dt.date(2026, 11, 1)}

@@ -39,3 +39,16 @@ def utf8(column: str):
 def remainder(column: str, divisor: int):
     """CRC-32 of the value written as text, modulo ``divisor``: a stable split of rows."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has few rows; left to a shuffle join beyond that.
+
+    Meant for narrow rows, so that ``most_rows`` of them fit every executor.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
+    """``df`` with a number that tells its rows apart, stable for rows read from files."""
+    return df.withColumn(name, F.monotonically_increasing_id())

@@ -11,9 +11,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rawform import session
-from rawform.llm import packing, simhash
+from rawform.llm import (
+    decontamination,
+    packing,
+    page_text,
+    private_data,
+    quality,
+    simhash,
+    toxicity,
+)
+from rawform.llm.common import remainder, with_row_key
 
 PACK_TOKENIZER = "word_bpe_49k.json"
 
@@ -38,3 +48,53 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by SimHash: 4-word shingles, fingerprints within 4 bits."""
     docs = table(spark, folder, "documents")
     return simhash.near_duplicates(docs, shingle_words=4, distance=4)
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out of training."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = remainder("doc_id", 4) == 2
+    training = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return quality.score_quality(docs, training).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
+
+
+def toxic_labels(labels: DataFrame) -> DataFrame:
+    """The labels toxicity is learnt from; a third is held out."""
+    return labels.where(remainder("doc_id", 3) != 1).select("doc_id", F.col("toxic").alias("label"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out of training."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), toxic_labels(labels)).select(
+        "doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score", "predicted"
+    )
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(table(spark, folder, "pages"))
+
+
+def find_private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data, and terms that disclose it, in every document."""
+    docs = with_row_key(table(spark, folder, "documents"))
+    found = private_data.find_private_data(docs, row_key="row_key")
+    counts = [
+        private_data.count_of(F.col("base"), kind).alias(f"n_{kind}")
+        for kind in private_data.KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(private_data.spelled(F.col("base")), 256).alias("base_sha256"),
+        private_data.spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of the benchmark items in the documents."""
+    docs, items = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    return decontamination.find_leaks(docs, items)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from rawform import session
 from rawform.llm import (
+    code_search,
     decontamination,
+    language_model,
     packing,
     page_text,
     private_data,
@@ -98,3 +100,17 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of the benchmark items in the documents."""
     docs, items = table(spark, folder, "documents"), table(spark, folder, "benchmark")
     return decontamination.find_leaks(docs, items)
+
+
+def search_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest vectors, by sign code, of every vector whose id is divisible by 50."""
+    codes = code_search.sign_codes(table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return code_search.nearest_codes(codes, codes.where("id % 50 = 0"), k=10)
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Model probability of every document; a seventh of them is held out of training."""
+    docs = table(spark, folder, "documents")
+    held_out = remainder("doc_id", 7) == 2
+    scored = language_model.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

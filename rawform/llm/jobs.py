@@ -22,6 +22,7 @@ from rawform.llm import (
     page_text,
     private_data,
     quality,
+    repeats,
     simhash,
     toxicity,
 )
@@ -114,3 +115,15 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder("doc_id", 7) == 2
     scored = language_model.score_texts(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier documents."""
+    left = repeats.remove_repeats(table(spark, folder, "documents"), length=50, keep_text=False)
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("starts").cast("bigint").alias("n_spans"),
+        F.lower(F.hex("kept")).alias("kept_sha256"),
+    )

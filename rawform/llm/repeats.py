@@ -25,6 +25,7 @@ from rawform.llm.common import saved, utf8
 BLOCK_BYTES = 1 << 20
 BUCKET_BYTES = 16 << 20  # text whose anchors meet in one group
 ANCHOR = 20  # bytes hashed for an anchor
+MOST_WINDOWS = 64  # windows of one passage
 BLOCKS = "block bigint, doc_ids array<bigint>, sizes array<bigint>, text binary"
 
 
@@ -84,6 +85,10 @@ class _Block:
         at = np.flatnonzero(np.cumsum(inside[:-1]))
         anchor = anchors[at]
         new = np.r_[True, (at[1:] != at[:-1] + 1) | (anchor[1:] != anchor[:-1])][: len(at)]
+        # A repeating pattern can keep one anchor for long: such runs are cut, so that
+        # their equal parts become equal passages.
+        run = np.cumsum(new) - 1
+        new |= (at - at[np.flatnonzero(new)][run]) % MOST_WINDOWS == 0
         first = np.flatnonzero(new)
         last = np.r_[first[1:], len(at)][: len(first)] - 1
         self.starts, self.stops = at[first], at[last] + length
@@ -192,9 +197,13 @@ def _shared(group: pa.Table) -> pa.Table:
     """Of each block's anchors in one group, those that another document has too."""
     lists = [np.frombuffer(x, np.uint32) for x in group["anchors"].to_pylist()]
     several = [np.frombuffer(x, np.uint32) for x in group["several"].to_pylist()]
-    anchors, times = np.unique(np.concatenate(lists), return_counts=True)
+    every = np.concatenate(lists)
+    anchors, times = np.unique(every, return_counts=True)
     shared = np.union1d(anchors[times > 1], np.concatenate(several))
-    kept = [_binary(x[np.isin(x, shared)]) for x in lists]
+    ends = np.cumsum([len(x) for x in lists])[:-1]
+    kept = [
+        _binary(x[known]) for x, known in zip(lists, np.split(np.isin(every, shared), ends))
+    ]
     return pa.table(
         {"block": group["block"], "bucket": group["bucket"], "anchors": pa.array(kept, pa.binary())}
     )
@@ -256,6 +265,17 @@ def _passages_of(length: int, buckets: int):
     )
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The union of overlapping or touching spans, in order."""
+    union: list[tuple[int, int]] = []
+    for start, stop in sorted(spans):
+        if union and start <= union[-1][1]:
+            union[-1] = (union[-1][0], max(stop, union[-1][1]))
+        else:
+            union.append((start, stop))
+    return union
+
+
 def _repeats_of(length: int):
     schema = pa.schema([("block", pa.int64()), ("marks", pa.binary())])
 
@@ -275,21 +295,26 @@ def _repeats_of(length: int):
             for anchor, run, size, least, most in zip(*columns):
                 held = by_anchor[anchor].setdefault(text[at : at + size], [least, []])
                 held[0] = min(held[0], least)
-                held[1].append((row["block"], run, most))
+                held[1].append((row["block"], run, least, most))
                 at += size
         marks: dict[int, list] = defaultdict(list)
         for passages in by_anchor.values():
             texts, held = list(passages), list(passages.values())
-            # A passage is in all its documents as a whole.
-            found = [{(0, len(t)): least} for t, (least, _) in zip(texts, held)]
+            found: dict[int, list] = defaultdict(list)
             for size, places in maximal_repeats(texts, length) if len(texts) > 1 else ():
                 least = min(held[i][0] for i, _ in places)
                 for i, at in places:
                     if least < held[i][0]:
-                        found[i][at, at + size] = min(least, found[i].get((at, at + size), least))
-            for spans, (_, seen) in zip(found, held):
-                for block, run, most in seen:
-                    marks[block] += [(run, a, b, doc) for (a, b), doc in spans.items() if doc < most]
+                        found[i].append((at, at + size))
+            for i, (first_doc, seen) in enumerate(held):
+                # All documents but the first with the passage lose it as a whole; the first
+                # loses what even smaller documents have of it.
+                parts = [(a, b, first_doc - 1) for a, b in merged(found[i])] if i in found else []
+                for block, run, least, most in seen:
+                    if most > first_doc:
+                        marks[block].append((run, 0, len(texts[i]), first_doc))
+                    if least == first_doc:
+                        marks[block] += [(run, *part) for part in parts]
         return pa.table(
             {
                 "block": pa.array(marks.keys(), pa.int64()),

@@ -29,6 +29,14 @@ MOST_WINDOWS = 64  # windows of one passage
 BLOCKS = "block bigint, doc_ids array<bigint>, sizes array<bigint>, text binary"
 
 
+def _packed(data: bytes, level: int = 3) -> bytes:
+    return pa.Codec("zstd", compression_level=level).compress(data, asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, codec="zstd", asbytes=True) if size else b""
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Documents packed into compressed blocks; a longer document is a block of its own."""
 
@@ -40,7 +48,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         texts: list[bytes] = []
 
         def block() -> pa.RecordBatch:
-            text = pa.compress(b"".join(texts), codec="zstd", asbytes=True)
+            text = _packed(b"".join(texts), level=5)  # written once, sent twice
             sizes = [len(t) for t in texts]
             return pa.RecordBatch.from_arrays(
                 [
@@ -74,8 +82,7 @@ class _Block:
         sizes = np.array(row["sizes"][0].as_py(), np.int64)
         self.ends = np.cumsum(sizes)
         size = int(sizes.sum())
-        packed = row["text"][0].as_py()
-        self.text = pa.decompress(packed, size, codec="zstd", asbytes=True) if size else b""
+        self.text = _unpacked(row["text"][0].as_py(), size)
         anchors = window_anchors(np.frombuffer(self.text, np.uint8), length)
         inside = np.zeros(len(anchors) + 1, np.int64)  # windows within one document
         known = np.array([i is not None for i in self.doc_ids], bool)
@@ -212,9 +219,8 @@ def _shared(group: pa.Table) -> pa.Table:
 def _passages_of(length: int, buckets: int):
     schema = pa.schema(
         [
-            ("bucket", pa.int64()), ("block", pa.int64()), ("anchors", pa.binary()),
-            ("places", pa.binary()), ("sizes", pa.binary()), ("least", pa.binary()),
-            ("most", pa.binary()), ("text", pa.binary()), ("text_size", pa.int64()),
+            ("bucket", pa.int64()), ("block", pa.int64()), ("text", pa.binary()),
+            ("text_size", pa.int64()), ("details", pa.binary()), ("passages", pa.int64()),
         ]
     )
 
@@ -245,23 +251,20 @@ def _passages_of(length: int, buckets: int):
         rows = []
         for bucket, found in by_bucket.items():
             keys, runs_, least, most, texts = zip(*found)
-            text = b"".join(texts)
+            text, sizes = b"".join(texts), list(map(len, texts))
             rows.append(
                 {
                     "bucket": bucket, "block": block.number,
-                    "anchors": _binary(np.array(keys, np.uint32)),
-                    "places": _binary(np.array(runs_, np.int32)),
-                    "sizes": _binary(np.array([len(t) for t in texts], np.int32)),
-                    "least": _binary(np.array(least, np.int64)),
-                    "most": _binary(np.array(most, np.int64)),
-                    "text": pa.compress(text, codec="zstd", asbytes=True), "text_size": len(text),
+                    "text": _packed(text), "text_size": len(text),
+                    "details": _packed(_binary(np.array([keys, runs_, sizes, least, most], np.int64))),
+                    "passages": len(texts),
                 }
             )
         return pa.Table.from_pylist(rows, schema)
 
     return gather, (
-        "bucket bigint, block bigint, anchors binary, places binary, sizes binary, least binary, "
-        "most binary, text binary, text_size bigint"
+        "bucket bigint, block bigint, text binary, text_size bigint, details binary, "
+        "passages bigint"
     )
 
 
@@ -283,16 +286,10 @@ def _repeats_of(length: int):
         """What smaller documents have of each passage: marks (run, start, stop, document)."""
         by_anchor: dict[int, dict[bytes, list]] = defaultdict(dict)
         for row in group.to_pylist():
-            text = pa.decompress(row["text"], row["text_size"], codec="zstd", asbytes=True)
-            columns = [
-                np.frombuffer(row[name], kind).tolist()
-                for name, kind in (
-                    ("anchors", np.uint32), ("places", np.int32), ("sizes", np.int32),
-                    ("least", np.int64), ("most", np.int64),
-                )
-            ]
+            text = _unpacked(row["text"], row["text_size"])
+            details = np.frombuffer(_unpacked(row["details"], 40 * row["passages"]), np.int64)
             at = 0
-            for anchor, run, size, least, most in zip(*columns):
+            for anchor, run, size, least, most in zip(*details.reshape(5, -1).tolist()):
                 held = by_anchor[anchor].setdefault(text[at : at + size], [least, []])
                 held[0] = min(held[0], least)
                 held[1].append((row["block"], run, least, most))

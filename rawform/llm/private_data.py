@@ -129,31 +129,38 @@ def disclosing_terms(
     term discloses it if their pointwise mutual information is at least ``threshold`` of
     that. Copies of one text count once.
     """
+    total = float(docs.select(F.xxhash64("text").alias("h")).distinct().count())
+
+    def discloses(with_term: str) -> Column:
+        information = F.log(F.lit(total) / F.col("with_entity"))
+        mutual = F.log(F.col("together") * total / F.col(with_term) / F.col("with_entity"))
+        return (information > 0) & (mutual >= threshold * information)
+
     pairs = nearby.select("entity", "term", "text_hash").distinct()
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    together = saved(together.where(F.col("together") >= least_documents), "terms")
-    entities = nearby.groupBy("entity").agg(F.countDistinct("text_hash").alias("with_entity"))
-    wanted = together.select("term").distinct()
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
+    entities = pairs.groupBy("entity").agg(F.countDistinct("text_hash").alias("with_entity"))
+    # A term is in at least as many texts as it is in beside any personal data, which
+    # rules out common words before the corpus is searched for the others.
+    beside = pairs.groupBy("term").agg(F.countDistinct("text_hash").alias("beside_any"))
+    likely = saved(
+        pairs.groupBy("entity", "term")
+        .agg(F.count("*").alias("together"))
+        .where(F.col("together") >= least_documents)
+        .join(entities, "entity")
+        .join(beside, "term")
+        .where(discloses("beside_any")),
+        "terms",
+    )
+    wanted = likely.select("term").distinct()
     if wanted.isEmpty():
-        return together.select("entity", "term")
-    # Copies count once here too: a text's hash is taken, not its row.
-    seen = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(words).alias("term"))
+        return likely.select("entity", "term")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
+    seen = docs.select(F.xxhash64("text").alias("text_hash"), F.explode_outer(words).alias("term"))
     appears = (
         seen.join(if_small(wanted), "term")
         .groupBy("term")
         .agg(F.countDistinct("text_hash").alias("with_term"))
     )
-    total = docs.select(F.xxhash64("text").alias("h")).distinct().count()
-    information = F.log(F.lit(float(total)) / F.col("with_entity"))
-    mutual = F.log(F.col("together") * float(total) / F.col("with_term") / F.col("with_entity"))
-    return (
-        together.join(entities, "entity")
-        .join(appears, "term")
-        .where(mutual >= threshold * information)
-        .where(information > 0)
-        .select("entity", "term")
-    )
+    return likely.join(appears, "term").where(discloses("with_term")).select("entity", "term")
 
 
 def find_private_data(

@@ -47,18 +47,26 @@ def read_integer(text: Column, field: str, dtype: str = "bigint") -> Column:
     return F.when(text.isNotNull() & value.isNull(), _fail(text, field, dtype)).otherwise(value)
 
 
-# Epoch seconds are read as 32-bit integers, the range the landed documents have always
-# been converted with.
-EPOCH_INT_TYPE = "int"
+# Epoch seconds of the years 1 to 9999, the timestamps that every tool can show.
+EPOCH_RANGE = (-62135596800, 253402300799)
+
+
+def try_epoch(text: Column) -> Column:
+    """The epoch seconds in ``text``, or NULL when there is no integer in range."""
+    seconds = try_integer(text)
+    return F.when(seconds.between(*EPOCH_RANGE), seconds)
 
 
 def epoch_ok(text: Column) -> Column:
-    return integer_ok(text, EPOCH_INT_TYPE)
+    return text.isNull() | try_epoch(text).isNotNull()
 
 
 def read_epoch(text: Column, field: str) -> Column:
     """Strict epoch seconds to a UTC timestamp; 0 is 1970-01-01 00:00:00."""
-    return F.timestamp_seconds(read_integer(text, field, EPOCH_INT_TYPE).cast("bigint"))
+    value = try_epoch(text)
+    return F.timestamp_seconds(
+        F.when(text.isNotNull() & value.isNull(), _fail(text, field, "epoch")).otherwise(value)
+    )
 
 
 def try_decimal(text: Column) -> Column:

@@ -33,7 +33,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def walk_parents(edges: DataFrame, max_steps: int | None = None) -> Walk:
+def walk_parents(edges: DataFrame) -> Walk:
     """Walk every node's parent chain in ``edges`` (``node``, ``parent``; one row per
     node, ``parent`` NULL for a root).
 
@@ -49,7 +49,6 @@ def walk_parents(edges: DataFrame, max_steps: int | None = None) -> Walk:
         F.array(F.col("node")).alias("path"),
     ).checkpoint()
     ancestors, broken = [], []
-    steps = 0
     while True:
         on_path = F.array_contains(F.col("path"), F.col("current"))
         broken.append(frontier.where(on_path).select(
@@ -63,7 +62,6 @@ def walk_parents(edges: DataFrame, max_steps: int | None = None) -> Walk:
             "node", F.col("_next").alias("current"), (F.col("depth") + 1).alias("depth"),
             F.concat(F.col("path"), F.array(F.col("current"))).alias("path"),
         ).checkpoint()
-        steps += 1
-        if frontier.isEmpty() or (max_steps is not None and steps >= max_steps):
+        if frontier.isEmpty():
             break
     return Walk(_union(ancestors), _union(broken))

@@ -2,8 +2,8 @@
 
 ``fetch_pages`` sends one GET per row of a URL table. Requests run inside Python
 workers, one HTTP session per partition, so the partition count caps the number of
-concurrent requests against a site. Spark may run a task twice, so callers land the
-responses (write them) before branching on them.
+concurrent requests against a site. The responses are landed at once, so that reading
+them again sends nothing again; only a retried task repeats its requests.
 
 A transport turns a URL into ``(status, body)``. :class:`HttpTransport` calls the
 network and adds credentials itself, so tokens never appear in stored URLs or plans.
@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rawform import session
+
 FETCH_SCHEMA = "url string, status int, body string, fetched_at timestamp"
 
 
@@ -68,6 +70,7 @@ class HttpTransport:
         self.retry_delay = retry_delay
 
     def open(self):
+        import http.client
         import urllib.parse
         import urllib.request
 
@@ -77,15 +80,15 @@ class HttpTransport:
             full = url
             if params:
                 full += ("&" if "?" in url else "?") + urllib.parse.urlencode(params)
-            request = urllib.request.Request(full, headers=headers)
             try:
+                request = urllib.request.Request(full, headers=headers)
                 with urllib.request.urlopen(request, timeout=timeout) as resp:
                     charset = resp.headers.get_content_charset() or "utf-8"
                     return resp.status, resp.read().decode(charset, errors="replace")
             except urllib.error.HTTPError as err:
                 body = err.read().decode("utf-8", errors="replace") if err.fp else None
                 return err.code, body
-            except (urllib.error.URLError, OSError) as err:
+            except (http.client.HTTPException, ValueError, OSError) as err:
                 return None, f"{type(err).__name__}: {err}"
 
         return with_retries(get, self.retries, self.retry_delay)
@@ -129,7 +132,12 @@ def fetch_by_key(keys: DataFrame, key: str, url_template: str, transport,
 
 
 def fetch_pages(urls: DataFrame, transport, num_partitions: int | None = None) -> DataFrame:
-    """``(url, status, body, fetched_at)`` for every row of ``urls`` (column ``url``)."""
+    """``(url, status, body, fetched_at)`` for every row of ``urls`` (column ``url``).
+
+    Requests are spread over ``num_partitions`` tasks, by default one for each core, and
+    sent at once: the responses are written to the checkpoint folder, so that later steps
+    read them as often as they need without asking again.
+    """
     if hasattr(transport, "fetch_frame"):
         return transport.fetch_frame(urls)
 
@@ -151,10 +159,11 @@ def fetch_pages(urls: DataFrame, transport, num_partitions: int | None = None) -
                 names=["url", "status", "body", "fetched_at"],
             )
 
-    spread = urls.select("url")
-    if num_partitions:
-        spread = spread.repartition(num_partitions)
-    return spread.mapInArrow(run, FETCH_SCHEMA)
+    spark = urls.sparkSession
+    spread = urls.select("url").repartition(num_partitions or spark.sparkContext.defaultParallelism)
+    landed = session.new_work_dir(spark, "responses")
+    spread.mapInArrow(run, FETCH_SCHEMA).write.parquet(landed)
+    return spark.read.schema(FETCH_SCHEMA).parquet(landed)
 
 
 # Python workers receive this module's code with the UDF itself, so the transports run

@@ -103,3 +103,39 @@ def test_stamp_load_adds_id_and_time(spark):
     ordered = sorted(rows, key=lambda r: r.o)
     assert [r.id for r in ordered] == sorted(r.id for r in rows) and ordered[0].id > 10
     assert {r.date for r in rows} == {dt.date(2026, 11, 1)}
+
+
+class CountingTransport:
+    """Answers everything and notes each request in a shared folder."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def open(self):
+        import os
+        import uuid
+
+        folder = self.folder
+
+        def get(url):
+            open(os.path.join(folder, uuid.uuid4().hex), "w").write(f"{os.getpid()} {url}")
+            return 200, url
+
+        return get
+
+
+def test_each_url_is_requested_once_however_often_responses_are_read(spark, work_dir):
+    import os
+
+    urls = spark.createDataFrame([(f"https://shop.example/{i}",) for i in range(40)], "url string")
+    pages = fetch_pages(urls, CountingTransport(work_dir))
+    assert pages.orderBy("url").count() == pages.distinct().count() == 40
+    assert len(os.listdir(work_dir)) == 40
+
+
+def test_a_malformed_url_is_a_failed_response(spark):
+    from rawform.sources.http import HttpTransport
+
+    urls = spark.createDataFrame([("http://local host/a b",), ("no scheme",)], "url string")
+    rows = fetch_pages(urls, HttpTransport(retries=0)).collect()
+    assert [r["status"] for r in rows] == [None, None]

@@ -170,3 +170,12 @@ def test_hierarchy_walk(spark):
     broken = sorted(tuple(r) for r in okr_tables.broken_team_parents(raw).collect())
     assert broken == [(2, "cycle", 2), (3, "cycle", 3), (4, "dangling", 99), (5, "cycle", 5),
                       (6, "dangling", 99)]
+
+
+def test_epochs_after_2038_are_read(spark):
+    from rawform.functions import json as js
+
+    table = spark.createDataFrame([("4102444800",), ("99999999999999",)], "t string")
+    good = table.limit(1).select(js.read_epoch(F.col("t"), "t").cast("string").alias("at"))
+    assert good.first()["at"].startswith("2100-01-01")
+    assert [r[0] for r in table.select(js.epoch_ok(F.col("t"))).collect()] == [True, False]

@@ -3,8 +3,9 @@
 Documents are parsed with ``from_json`` and a schema whose leaves are all strings.
 A string leaf receives a JSON string's value unquoted and any other JSON value as its
 compact JSON text, so integers that arrive as ``12``, ``"12"`` or ``" 12 "`` all reach
-one cast, and nothing is silently turned into NULL by a type mismatch. Each reader then
-applies one value rule:
+one cast, and nothing is silently turned into NULL by a type mismatch. ``from_json``
+would write numbers anew and lose digits; :func:`parse_json` and :func:`exact` keep
+their text. Each reader then applies one value rule:
 
 * text     the leaf as it is; absent or JSON null gives NULL
 * integer  a JSON integer, or a string holding an integer after stripping white space
@@ -24,6 +25,50 @@ from rawform.functions.text import ustrip
 
 DECIMAL_TYPE = "decimal(38,10)"
 
+# A private-use character in front of a number that travels through the parser as a string.
+NUMBER_MARK = "\ue000"
+# A number outside of strings, with all that comes before it since the last one.
+_NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+(?:[,}\]]|$))"
+)
+_PARSER = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
+
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _NUMBER, f'$1"{NUMBER_MARK}$2"')
+
+
+def exact(value: Column) -> Column:
+    """A string leaf of :func:`parse_json` with its numbers as the document has them."""
+    return F.regexp_replace(value, f'"?{NUMBER_MARK}([-+.0-9eE]+)"?', "$1")
+
+
+def parse_json(text: Column, schema: str) -> Column:
+    """``from_json`` that loses no digit: read its string leaves through :func:`exact`.
+    A leaf that holds JSON itself can be parsed further with ``from_json`` before that."""
+    return F.from_json(_marked(text), schema, _PARSER)
+
+
+def parse_whole(text: Column, schema: str) -> Column:
+    """:func:`parse_json` for a text that must be one complete JSON object: NULL if
+    anything follows it, where ``from_json`` ignores the rest.
+
+    The text is read as the first of two array elements. Only the second has an unmarked
+    number, so it is in place exactly if the text ended where its object does.
+    """
+    end = f"{NUMBER_MARK}end"
+    both = F.from_json(
+        F.concat(F.lit("["), _marked(text), F.lit(f',{{"{end}":0}}]')),
+        f"array<struct<{schema}, `{end}`: int>>",
+        _PARSER,
+    )
+    return F.when((F.size(both) == 2) & (F.get(both, F.lit(1))[end] == 0), F.get(both, F.lit(0)))
+
 
 def _fail(text: Column, field: str, kind: str) -> Column:
     return F.raise_error(
@@ -87,7 +132,11 @@ def read_decimal(text: Column, field: str) -> Column:
 
 def is_valid_json(text: Column) -> Column:
     """True when ``text`` is one complete JSON value (duplicate keys allowed)."""
-    return F.try_parse_json(text).isNotNull()
+    end = f'{{"{NUMBER_MARK}end":0}}'
+    both = F.from_json(
+        F.concat(F.lit("["), _marked(text), F.lit(f",{end}]")), "array<string>", _PARSER
+    )
+    return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == end), F.lit(False))
 
 
 def canonical_json(text: Column) -> Column:

@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rawform.functions.json import canonical_json, is_valid_json, try_integer
+from rawform.functions.json import canonical_json, exact, is_valid_json, parse_whole, try_integer
 from rawform.operators.loads import latest_per_key, upsert_latest
 from rawform.sources.responses import answered_responses, one_row_per_response
 from rawform.sources.tables import RAW_TABLES
 
 # One parse of a response body: the records stay JSON text for later, typed reading.
 ENVELOPE_SCHEMA = (
-    "data struct<user: array<string>, team: string, "
+    "data: struct<user: array<string>, team: string, "
     "goal: array<struct<user_email: string, people_goals: array<string>>>>"
 )
 
@@ -54,15 +54,15 @@ def goal_status_param(url: Column) -> Column:
     return F.try_parse_url(url, F.lit("QUERY"), F.lit("goal_status")).try_cast("int")
 
 
-def envelopes(api: DataFrame) -> DataFrame:
-    """Answered responses with their endpoint and the parsed envelope ``env``; a
-    replayed response appears once per copy."""
-    return answered_responses(api).select(
+def envelopes(api: DataFrame, kind: str) -> DataFrame:
+    """Answered responses of one endpoint with the parsed envelope ``env``, which is NULL
+    for a body that is not valid JSON; a replayed response appears once per copy. Texts
+    in ``env`` are read through :func:`exact`."""
+    return answered_responses(api).where(endpoint_kind(F.col("url")) == kind).select(
         "response_id",
         "requested_at",
         "url",
-        endpoint_kind(F.col("url")).alias("kind"),
-        F.from_json("body", ENVELOPE_SCHEMA).alias("env"),
+        parse_whole(F.col("body"), ENVELOPE_SCHEMA).alias("env"),
     )
 
 
@@ -70,7 +70,8 @@ def gate_api_responses(api: DataFrame) -> DataFrame:
     """Responses that contribute no records, with the first reason: 'status',
     'empty_body', 'bad_json' or 'no_envelope' (the endpoint's path is missing)."""
     kind = endpoint_kind(F.col("url"))
-    env = F.from_json("body", ENVELOPE_SCHEMA)["data"]
+    whole = parse_whole(F.col("body"), ENVELOPE_SCHEMA)
+    env = whole["data"]
     expected = (
         F.when(kind == "user", env["user"].isNotNull())
         .when(kind.isin("team", "team_detail"), env["team"].isNotNull())
@@ -80,8 +81,9 @@ def gate_api_responses(api: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("status") != 200, "status")
         .when(F.col("body").isNull(), "empty_body")
-        .when(~is_valid_json(F.col("body")), "bad_json")
-        .when(~expected, "no_envelope")
+        # A valid body that is no object has no envelope either.
+        .when(whole.isNull() & ~is_valid_json(F.col("body")), "bad_json")
+        .when(~F.coalesce(expected, F.lit(False)), "no_envelope")
     )
     rejected = api.select("response_id", "url", "status", reason.alias("reason")).where(
         F.col("reason").isNotNull()
@@ -93,24 +95,22 @@ def gate_api_responses(api: DataFrame) -> DataFrame:
 
 
 def _user_rows(api: DataFrame) -> DataFrame:
-    env = envelopes(api).where(F.col("kind") == "user")
-    return env.select(
+    return envelopes(api, "user").select(
         "response_id", "requested_at", F.posexplode("env.data.user").alias("position", "record")
-    )
+    ).withColumn("record", exact(F.col("record")))
 
 
 def _team_rows(api: DataFrame) -> DataFrame:
-    env = envelopes(api).where(F.col("kind") == "team")
-    return env.select(
+    return envelopes(api, "team").select(
         "response_id",
         "requested_at",
         F.posexplode(F.from_json("env.data.team", "array<string>")).alias("position", "record"),
-    )
+    ).withColumn("record", exact(F.col("record")))
 
 
 def _detail_rows(api: DataFrame) -> DataFrame:
-    env = envelopes(api).where((F.col("kind") == "team_detail") & F.col("env.data.team").isNotNull())
-    record = F.col("env.data.team")
+    env = envelopes(api, "team_detail").where(F.col("env.data.team").isNotNull())
+    record = exact(F.col("env.data.team"))
     return env.select(
         "response_id",
         "requested_at",
@@ -122,8 +122,7 @@ def _detail_rows(api: DataFrame) -> DataFrame:
 
 def goal_persons(api: DataFrame) -> DataFrame:
     """One row per person of each goal list response (once per copy of a replay)."""
-    env = envelopes(api).where(F.col("kind") == "goal")
-    return env.select(
+    return envelopes(api, "goal").select(
         "response_id",
         "requested_at",
         goal_status_param(F.col("url")).alias("goal_status_param"),
@@ -141,7 +140,7 @@ def _goal_rows(api: DataFrame) -> DataFrame:
         F.posexplode("person.people_goals").alias("goal_position", "record"),
     ).select(
         "response_id", "requested_at", "goal_status_param", "person_position", "goal_position",
-        "user_email", "record",
+        exact(F.col("user_email")).alias("user_email"), exact(F.col("record")).alias("record"),
     )
 
 
@@ -171,7 +170,7 @@ def goals_per_person(api: DataFrame) -> DataFrame:
     rows = goal_persons(api).select(
         "response_id",
         "person_position",
-        F.col("person.user_email").alias("user_email"),
+        exact(F.col("person.user_email")).alias("user_email"),
         F.size("person.people_goals").alias("goal_count"),
     ).select(
         "response_id",

@@ -1,6 +1,6 @@
 """OKR raw tables to the five typed tables, their key checks and reports.
 
-Each typed table is one scan of its raw table, one ``from_json`` with string leaves
+Each typed table is one scan of its raw table, one JSON parse with string leaves
 and native casts; there is no shuffle. Value rules are those of
 :mod:`rawform.functions.json`: text leaves are kept as given, integers and epochs
 must be integers (or integer text) and decimals numbers (or numeric text); a present
@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from rawform.functions.json import (
     decimal_ok,
     epoch_ok,
+    exact,
     field_present,
     integer_ok,
     json_kind,
+    parse_json,
     read_decimal,
     read_epoch,
     read_integer,
@@ -52,13 +54,16 @@ class Field:
         kind = "struct<name: string>" if self.rule == "name" else "string"
         return f"`{self.field}` {kind}"
 
-    def read(self, parsed: Column, where: str) -> Column:
+    def value(self, parsed: Column) -> Column:
+        """The field's text, numbers as the document has them."""
         value = parsed[self.field]
+        return exact(value["name"] if self.rule == "name" else value)
+
+    def read(self, parsed: Column, where: str) -> Column:
+        value = self.value(parsed)
         label = f"{where}.{self.field}"
-        if self.rule == "text":
+        if self.rule in ("text", "name"):
             return value.alias(self.column)
-        if self.rule == "name":
-            return value["name"].alias(self.column)
         if self.rule in ("int", "bigint"):
             return read_integer(value, label, self.rule).alias(self.column)
         if self.rule == "epoch":
@@ -156,7 +161,7 @@ METRIC_FIELDS = [
 
 def _project(raw: DataFrame, payload: str, fields: list[Field], keep: list[Column],
              where: str) -> DataFrame:
-    parsed = F.from_json(F.col(payload), _schema(fields))
+    parsed = parse_json(F.col(payload), _schema(fields))
     staged = raw.select(*keep, parsed.alias("_doc"))
     kept = [c for c in staged.columns if c != "_doc"]
     return staged.select(*kept, *[f.read(F.col("_doc"), where) for f in fields])
@@ -174,7 +179,7 @@ def build_teams(teams_raw: DataFrame) -> DataFrame:
 
 def build_goals(goals_raw: DataFrame) -> DataFrame:
     """Typed goals; ``goal_id`` comes from the document, not the key column."""
-    parsed = F.from_json(F.col("goal_data"), _schema(GOAL_FIELDS))
+    parsed = parse_json(F.col("goal_data"), _schema(GOAL_FIELDS))
     return goals_raw.select(parsed.alias("_doc")).select(
         *[f.read(F.col("_doc"), "goals") for f in GOAL_FIELDS]
     )
@@ -184,7 +189,7 @@ def _element_array(raw: DataFrame, key: str, payload: str, array_field: str,
                    fields: list[Field]) -> DataFrame:
     """``(key, _elems)``: the parsed elements of ``array_field``. An absent array or
     ``[]`` gives no elements; JSON null, a non-array or a non-object element fails."""
-    text = F.from_json(F.col(payload), f"`{array_field}` string")[array_field]
+    text = parse_json(F.col(payload), f"`{array_field}` string")[array_field]
     staged = raw.select(F.col(key), F.col(payload), text.alias("_text"))
     elems = F.from_json(F.col("_text"), f"array<struct<{_schema(fields).replace('` ', '`: ')}>>")
     bad_shape = (
@@ -307,7 +312,7 @@ def _failures(df: DataFrame, table: str, key: str, payload: str, fields: list[Fi
     """Rows ``(table_name, source_key, field, path)`` for values failing their rule."""
     checked = [f for f in fields if f.checked]
     flags = F.array(*[
-        F.when(~f.ok(F.col("_doc")[f.field]), F.lit(f.field)) for f in checked
+        F.when(~f.ok(f.value(F.col("_doc"))), F.lit(f.field)) for f in checked
     ])
     extra = [prefix.alias("_prefix")] if prefix is not None else []
     out = df.select(F.col(key).alias("source_key"), F.col(payload), *extra,
@@ -326,13 +331,13 @@ def cast_failure_report(raw: dict[str, DataFrame]) -> DataFrame:
     for table, raw_name, fields in top:
         key, payload = RAW_TABLES[raw_name]
         parsed = raw[raw_name].select(
-            key, payload, F.from_json(F.col(payload), _schema(fields)).alias("_doc"))
+            key, payload, parse_json(F.col(payload), _schema(fields)).alias("_doc"))
         parts.append(_failures(parsed, table, key, payload, fields))
     nested = [("team_members", "team_members_raw", "team_members", MEMBER_FIELDS),
               ("metrics", "goals_raw", "goal_metrics", METRIC_FIELDS)]
     for table, raw_name, array_field, fields in nested:
         key, payload = RAW_TABLES[raw_name]
-        text = F.from_json(F.col(payload), f"`{array_field}` string")[array_field]
+        text = parse_json(F.col(payload), f"`{array_field}` string")[array_field]
         elems = F.from_json(text, f"array<struct<{_schema(fields).replace('` ', '`: ')}>>")
         exploded = raw[raw_name].select(key, payload, F.posexplode(elems).alias("_pos", "_doc"))
         prefix = F.concat(F.lit(array_field + "["), F.col("_pos").cast("string"), F.lit("]"))
@@ -390,7 +395,7 @@ def goal_metrics_summary(goals_raw: DataFrame) -> DataFrame:
         "goal_id",
         F.size(elems).cast("int").alias("metric_count"),
         F.array_min(F.transform(elems, lambda e: next_field.read(e, "metrics"))).alias("next_update"),
-        F.size(F.array_distinct(F.filter(F.transform(elems, lambda e: e["metric_unit"]["name"]),
+        F.size(F.array_distinct(F.filter(F.transform(elems, lambda e: exact(e["metric_unit"]["name"])),
                                          lambda u: u.isNotNull()))).cast("int").alias("distinct_units"),
     )
 

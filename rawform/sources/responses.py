@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rawform.functions.json import is_valid_json
-
 
 def page_accepted(status: Column, html: Column) -> Column:
     """A fetched page is usable when the server answered 200 with a body."""
@@ -32,13 +30,11 @@ def gate_page_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def answered_responses(api: DataFrame) -> DataFrame:
-    """API responses that can contribute records: status 200 with a body that is valid
-    JSON. Replayed rows of one response are exact copies and stay in: every merge picks
+    """API responses that can contribute records: status 200 with a body. Replayed rows of one response are exact copies and stay in: every merge picks
     its winners with ``max_by`` over a total order, which copies cannot change, and
     counts are taken over distinct positions. Not collapsing them here saves a shuffle
     of every response body."""
-    ok = api.where((F.col("status") == 200) & F.col("body").isNotNull())
-    return ok.where(is_valid_json(F.col("body")))
+    return api.where((F.col("status") == 200) & F.col("body").isNotNull())
 
 
 def one_row_per_response(rows: DataFrame, keys=("response_id",)) -> DataFrame:

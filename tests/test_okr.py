@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from rawform.plans import okr_api, okr_tables
 
 
-
 def load_ts():
     return F.lit("2026-11-01 00:00:00").cast("timestamp_ntz")
+
+
+API_COLUMNS = "response_id bigint, requested_at timestamp, url string, status int, body string"
 GOAL_URL = "https://okr.example.org/api/goal?goal_status={}&page=1"
 
 # A goal list response made up for the test: a person whose goals repeat a key with a
@@ -179,3 +181,35 @@ def test_epochs_after_2038_are_read(spark):
     good = table.limit(1).select(js.read_epoch(F.col("t"), "t").cast("string").alias("at"))
     assert good.first()["at"].startswith("2100-01-01")
     assert [r[0] for r in table.select(js.epoch_ok(F.col("t"))).collect()] == [True, False]
+
+
+def test_numbers_keep_their_text_from_the_body_to_the_typed_tables(spark):
+    # Made up for the test.
+    goal = (
+        '{"goal_id":7,"goal_progress":10000000.0,"goal_name":"a \\"1\\" [2, 3]","goal_metrics":'
+        '[{"metric_id":1,"metric_target":12345678901234567.125,"metric_update_interval_day":42.50}]}'
+    )
+    body = '{"data":{"goal":[{"user_email":"a@b.example","people_goals":[%s]}]}}' % goal
+    api = spark.createDataFrame(
+        [(1, dt.datetime(2026, 1, 1), "https://a/goal?goal_status=1", 200, body)], API_COLUMNS
+    )
+    record = okr_api.unwrap_goal_records(api).first()["record"]
+    assert record == goal
+    raw = spark.createDataFrame([(7, record)], "goal_id bigint, goal_data string")
+    assert okr_tables.build_goals(raw).first()["goal_progress"] == "10000000.0"
+    metric = okr_tables.build_metrics(raw).first()
+    assert str(metric["metric_target"]) == "12345678901234567.1250000000"
+    assert metric["metric_update_interval_day"] == "42.50"
+    assert [tuple(r) for r in okr_api.goal_change_set(raw, api).collect()] == [(7, "same")]
+
+
+def test_text_behind_a_body_makes_it_invalid(spark):
+    whole = '{"data":{"user":[{"user_id":1}]}}'
+    bodies = [whole, whole + " <html>cut", whole + "] x", whole + "," + whole, "", "{'a':1}", "[1]", "5"]
+    api = spark.createDataFrame(
+        [(i, dt.datetime(2026, 1, 1), "https://a/user", 200, b) for i, b in enumerate(bodies)],
+        API_COLUMNS,
+    )
+    reasons = {r.response_id: r.reason for r in okr_api.gate_api_responses(api).collect()}
+    assert reasons == {i: "bad_json" for i in range(1, 6)} | {6: "no_envelope", 7: "no_envelope"}
+    assert [r.response_id for r in okr_api.unwrap_user_records(api).collect()] == [0]

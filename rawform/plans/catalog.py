@@ -315,7 +315,8 @@ def product_price_history(
     run. Both positions come from the skew-safe sequence operator, since one watched
     product may hold a large share of all pages.
     """
-    ads = build_ads(fetches, layout).select("id_num", "price", "fetched_at", "fetch_id")
+    # Saved once: sampling the ranges below would parse every page a second time.
+    ads = build_ads(fetches, layout).select("id_num", "price", "fetched_at", "fetch_id").checkpoint()
     order = ["fetched_at", "fetch_id"]
     numbered = sequence_within(ads, ["id_num"], order, "_all")
     numbered = sequence_within(numbered, ["id_num", "price"], order, "_same")
@@ -352,7 +353,7 @@ def changed_page_snapshots(fetches: DataFrame) -> DataFrame:
     pages = accepted_pages(fetches).select(
         "fetch_id", "url", "fetched_at", F.sha2(F.col("html"), 256).alias("_digest"),
         F.length("html").alias("_len"),
-    )
+    ).checkpoint()
     linked = previous_in_sequence(
         pages, ["url"], ["fetched_at", "fetch_id"], ["fetch_id", "_digest", "_len"]
     )

@@ -97,12 +97,19 @@ class AdsTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         parts = [spark.read.schema(ADS_SCHEMA).parquet(p) for p in self.base]
-        parts.append(self.appended_rows(spark).select(*[c.split()[0] for c in ADS_SCHEMA.split(", ")]))
+        parts.append(inserted_ads(spark, self).select(*[c.split()[0] for c in ADS_SCHEMA.split(", ")]))
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
         return out
 
+    def largest_id(self, spark: SparkSession) -> int:
+        """The largest id given so far, 0 for none."""
+        ids = self.appended_rows(spark).select("id")
+        for path in self.base:
+            ids = ids.unionByName(spark.read.schema(ADS_SCHEMA).parquet(path).select("id"))
+        return int(ids.agg(F.max("id")).first()[0] or 0)
+
 
 ADS_OUT = ["id", "datetime", "url", "id_num", "price", "date", "screen", "color"]
 
@@ -114,10 +121,10 @@ def add_ads(spark: SparkSession, pages: DataFrame, ads: AdsTable, run_date: _dt.
     rejects table. Returns the inserted rows.
 
     A key already appended by this library from a *later* observation (pages can land
-    out of order) gets a new row from the earlier one; :meth:`AdsTable.read` callers
-    wanting one row per key use :func:`inserted_ads`, which keeps the earliest.
+    out of order) gets a new row from the earlier one, which replaces it in
+    :meth:`AdsTable.read`.
     """
-    parsed = parse_ads(pages, layout)
+    parsed = parse_ads(pages, layout).checkpoint()  # one parse for rejects and observations
     rejected = parsed.where(F.col("reason").isNotNull()).select("fetch_id", "url", "reason")
     known_rejects = _read_or_empty(spark, ads.rejects, AD_REJECT_SCHEMA).select("fetch_id")
     append_run(rejected.join(known_rejects, "fetch_id", "left_anti"), ads.rejects, run_id)
@@ -138,8 +145,7 @@ def add_ads(spark: SparkSession, pages: DataFrame, ads: AdsTable, run_date: _dt.
         F.col("_seen").isNull()
         | (F.struct("load_date", "fetched_at", "fetch_id") < F.col("_seen"))
     ).drop("_seen")
-    max_id = ads.read(spark).agg(F.max("id")).first()[0] or 0
-    stamped = stamp_ids(candidates, ORDER_LANDED, start_id=int(max_id), name="id")
+    stamped = stamp_ids(candidates, ORDER_LANDED, start_id=ads.largest_id(spark), name="id")
     rows = stamped.select(
         "id", F.lit(run_date).cast("date").alias("datetime"), "url", "id_num", "price", "date",
         "screen", "color", F.col("load_date").alias("load_date_seen"), "fetched_at", "fetch_id",

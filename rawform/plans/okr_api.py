@@ -14,7 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rawform.functions.json import canonical_json, exact, is_valid_json, parse_whole, try_integer
+from rawform.functions.json import (
+    canonical_json,
+    exact,
+    is_valid_json,
+    parse_json,
+    parse_whole,
+    try_integer,
+)
+from rawform.functions.text import ustrip
 from rawform.operators.loads import latest_per_key, upsert_latest
 from rawform.sources.responses import answered_responses, one_row_per_response
 from rawform.sources.tables import RAW_TABLES
@@ -281,6 +289,122 @@ def latest_goal_versions(api: DataFrame) -> DataFrame:
     )
 
 
+def goal_progress_by_team(api: DataFrame) -> DataFrame:
+    """Per team and day of pull, how many open goals the team has, for how many of them
+    progress is a number, and the average of those. A goal counts once a day, as its last
+    record of the day has it."""
+    doc = parse_json(F.col("record"), "goal_status string, goal_team_id string, goal_progress string")
+    progress = ustrip(exact(F.col("_doc.goal_progress")))
+    number = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+    goals = keyed(_goal_rows(api), "goal_id").where(F.col("key").isNotNull())
+    last = (
+        goals.withColumn("_doc", doc)
+        .select(
+            F.to_date("requested_at").alias("pull_date"),
+            "key",
+            F.struct("requested_at", "response_id", "person_position", "goal_position").alias("_at"),
+            F.struct(
+                try_integer(exact(F.col("_doc.goal_status"))).alias("status"),
+                try_integer(exact(F.col("_doc.goal_team_id"))).alias("team_id"),
+                F.when(progress.rlike(number), progress.try_cast("double")).alias("progress"),
+            ).alias("goal"),
+        )
+        .groupBy("pull_date", "key")
+        .agg(F.max_by("goal", "_at").alias("goal"))
+    )
+    return (
+        last.where((F.col("goal.status") == 1) & F.col("goal.team_id").isNotNull())
+        .groupBy(F.col("goal.team_id").alias("team_id"), "pull_date")
+        .agg(
+            F.count("*").alias("open_goals"),
+            F.count("goal.progress").alias("numeric_goals"),
+            F.avg("goal.progress").alias("avg_progress"),
+        )
+    )
+
+
+# ---------------------------------------------------------------- daily pulls
+
+LISTS = ("user", "team", "goal 1", "goal 2")
+
+
+def with_pull_list(api: DataFrame) -> DataFrame:
+    """Responses with their UTC ``pull_date`` and the list of :data:`LISTS` they are a page
+    of, NULL for team details and other requests."""
+    kind = endpoint_kind(F.col("url"))
+    goals = F.concat_ws(" ", kind, goal_status_param(F.col("url")).cast("string"))
+    name = F.when(kind == "goal", goals).otherwise(kind)
+    return api.withColumn("pull_date", F.to_date("requested_at")).withColumn(
+        "pull_list", F.when(name.isin(*LISTS), name)
+    )
+
+
+def list_calls(api: DataFrame) -> DataFrame:
+    """``(pull_date, pull_list, pages, answered)`` per day and list: its pages, and how
+    many of them were answered with the list's array. A list is complete if all were."""
+    data = parse_whole(F.col("body"), ENVELOPE_SCHEMA)["data"]
+    found = (
+        F.when(F.col("pull_list") == "user", data["user"].isNotNull())
+        .when(F.col("pull_list") == "team", F.startswith(data["team"], F.lit("[")))
+        .otherwise(data["goal"].isNotNull())
+    )
+    answered = (F.col("status") == 200) & F.coalesce(found, F.lit(False))
+    pages = (
+        with_pull_list(api).where(F.col("pull_list").isNotNull())
+        .groupBy("pull_date", "pull_list", "url")
+        .agg(F.max(F.coalesce(answered, F.lit(False))).alias("answered"))
+    )
+    return pages.groupBy("pull_date", "pull_list").agg(
+        F.count("*").alias("pages"), F.count_if("answered").alias("answered")
+    )
+
+
+def complete_pulls(api: DataFrame, calls: DataFrame, teams_raw: DataFrame) -> DataFrame:
+    """The responses of ``api`` that may land: pages of complete lists and, on days with a
+    complete team list, the details of the teams landed by then."""
+    complete = calls.where("pages = answered").select("pull_date", "pull_list")
+    dated = with_pull_list(api)
+    pages = dated.join(complete, ["pull_date", "pull_list"], "left_semi")
+    listed = keyed(_team_rows(pages.where("pull_list = 'team'")), "team_id")
+    known = (
+        listed.where(F.col("key").isNotNull())
+        .select(F.col("key").alias("team_id"), F.to_date("requested_at").alias("since"))
+        .unionByName(teams_raw.select("team_id", F.lit("0001-01-01").cast("date").alias("since")))
+        .groupBy("team_id")
+        .agg(F.min("since").alias("since"))
+    )
+    details = (
+        dated.where(endpoint_kind(F.col("url")) == "team_detail")
+        .join(complete.where("pull_list = 'team'").select("pull_date"), "pull_date", "left_semi")
+        .withColumn("team_id", requested_team_id(F.col("url")))
+        .join(known, "team_id")
+        .where(F.col("since") <= F.col("pull_date"))
+    )
+    return pages.select(*api.columns).unionByName(details.select(*api.columns))
+
+
+def merge_pulls(raw: dict[str, DataFrame], records: DataFrame) -> DataFrame:
+    """All raw tables, as ``(table_name, key, datetime_load, payload)``, after merging the
+    ``records`` of one or more daily pulls. A new key is loaded at the start of the first
+    day that has it."""
+    old = None
+    for table, (key, payload) in RAW_TABLES.items():
+        part = raw[table].select(
+            F.lit(table).alias("table_name"), F.col(key).alias("key"), "datetime_load",
+            F.col(payload).alias("payload"),
+        )
+        old = part if old is None else old.unionByName(part)
+    new = records.where(F.col("key").isNotNull()).groupBy("table_name", "key").agg(
+        F.max_by("record", F.struct(*RECORD_ORDER)).alias("_new"),
+        F.min(F.to_date("requested_at")).cast("timestamp_ntz").alias("_first"),
+    )
+    return old.join(new, ["table_name", "key"], "full_outer").select(
+        "table_name", "key",
+        F.coalesce("datetime_load", "_first").alias("datetime_load"),
+        F.coalesce("_new", "payload").alias("payload"),
+    )
+
+
 # ---------------------------------------------------------------- merges
 
 

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawform.plans.okr_api import (
+    LISTS,
     batch_records,
+    complete_pulls,
     gate_api_responses,
     ingest_load_report,
     keyed_record_rejects,
+    list_calls,
+    merge_pulls,
     plan_team_detail_requests,
     upsert_raw,
 )
@@ -91,6 +95,34 @@ def okr_ingest_then_refresh(spark: SparkSession, api: DataFrame, goals_raw: Data
                         "goal_modified_at")
 
 
+def land_pulls(spark: SparkSession, api: DataFrame, raw: dict[str, DataFrame],
+               root: str) -> DataFrame:
+    """Land the recorded responses of one or more daily pulls, in the order of their days.
+
+    A list with a page that was never answered lands nothing that day and is reported in
+    ``list_calls``; without a complete team list, no team details land either. The new
+    raw tables are published together. If all four lists of the last day are complete,
+    the typed tables are rebuilt from them. Returns the four states as ``(table_name, key,
+    datetime_load, payload)``.
+    """
+    version = new_version_id()
+    tables = TableSet(spark, root)
+    calls = tables.stage("list_calls", list_calls(api), version)
+    records = tables.stage(
+        "records", batch_records(complete_pulls(api, calls, raw["teams_raw"])), version)
+    state = tables.stage("raw_tables", merge_pulls(raw, records), version)
+    tables.publish(version)
+    last = calls.where(F.col("pull_date") == calls.agg(F.max("pull_date")).first()[0])
+    if last.where("pages = answered").count() == len(LISTS):
+        landed = {
+            table: state.where(F.col("table_name") == table).select(
+                "datetime_load", F.col("key").alias(key), F.col("payload").alias(payload))
+            for table, (key, payload) in RAW_TABLES.items()
+        }
+        okr_refresh_job(spark, landed, f"{root}/typed")
+    return state
+
+
 def okr_daily_pull(spark: SparkSession, transport, raw: dict[str, DataFrame], root: str,
                    load_ts: Column, base_url: str = "https://okr.example.org/api",
                    list_paths: tuple[str, ...] = ("/user?include=org_members",
@@ -120,12 +152,14 @@ def okr_daily_pull(spark: SparkSession, transport, raw: dict[str, DataFrame], ro
         return read_run(spark, landed_path, f"{version}-{start_id}", schema)
 
     lists = spark.createDataFrame([(base_url + p,) for p in list_paths], "url string")
-    listed = land(lists, 0)
+    answers = land(lists, 0)
+    # A list with a failed call lands nothing.
+    listed = complete_pulls(answers, list_calls(answers), raw["teams_raw"])
     teams_state = upsert_raw(raw["teams_raw"], batch_records(listed), "teams_raw", load_ts)
     tables = TableSet(spark, root)
     teams_state = tables.stage("teams_raw_listed", teams_state, version)
     requests = plan_team_detail_requests(teams_state, listed, base_url)
-    first_detail_id = listed.agg(F.max("response_id")).first()[0] or 0
+    first_detail_id = answers.agg(F.max("response_id")).first()[0] or 0
     details = land(requests.select("url"), int(first_detail_id))
     return okr_ingest_job(spark, listed.unionByName(details), raw, root, load_ts, version)
 

@@ -412,3 +412,13 @@ def broken_team_parents(spark, folder):
 def team_goal_rollup(spark, folder):
     return okr_tables.team_goal_rollup(_read(spark, folder, "teams_raw"),
                                        _read(spark, folder, "goals_raw"))
+
+
+def goal_progress_by_team(spark, folder):
+    return okr_api.goal_progress_by_team(_api(spark, folder))
+
+
+def okr_daily_pull(spark, folder):
+    """Every recorded daily pull, landed day by day into the raw tables."""
+    raw = _raw(spark, folder)
+    return okr_jobs.land_pulls(spark, _api(spark, folder), raw, session.new_work_dir(spark, "pull"))

@@ -102,10 +102,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     for radius in range(max(map(len, segments)) + 1):
         hits = (
             _probes(open_queries, segments, radius)
-            .join(index, ["segment", "key"])
+            # Both tables grow with the codes: a merge join never broadcasts them.
+            .join(index.hint("merge"), ["segment", "key"])
             .select("query_id", "query_code", "code")
             .distinct()
-            .join(members, "code")
+            .join(members.hint("merge"), "code")
             .where(F.col("id") != F.col("query_id"))
             .select(
                 "query_id", F.col("id").alias("neighbour_id"),

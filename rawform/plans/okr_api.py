@@ -207,6 +207,11 @@ def keyed(records: DataFrame, field: str) -> DataFrame:
     ).drop("_key_text")
 
 
+def keyed_goals(api: DataFrame) -> DataFrame:
+    """The goal records with a valid ``key``, once per copy of a replay."""
+    return keyed(_goal_rows(api), "goal_id").where(F.col("key").isNotNull())
+
+
 def batch_records(api: DataFrame) -> DataFrame:
     """Every record of the batch in one table: ``(table_name, key, key_problem,
     requested_at, response_id, p1, p2, record)``, where (requested_at, response_id,
@@ -278,7 +283,7 @@ def keyed_record_rejects(api: DataFrame, records: DataFrame | None = None) -> Da
 
 def latest_goal_versions(api: DataFrame) -> DataFrame:
     """From the batch alone, the winning record of each goal across all goal pulls."""
-    goals = keyed(_goal_rows(api), "goal_id").where(F.col("key").isNotNull())
+    goals = keyed_goals(api)
     win = latest_per_key(
         goals, "key", ["requested_at", "response_id", "person_position", "goal_position"],
         ["requested_at", "response_id", "goal_status_param", "record"],
@@ -296,7 +301,7 @@ def goal_progress_by_team(api: DataFrame) -> DataFrame:
     doc = parse_json(F.col("record"), "goal_status string, goal_team_id string, goal_progress string")
     progress = ustrip(exact(F.col("_doc.goal_progress")))
     number = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-    goals = keyed(_goal_rows(api), "goal_id").where(F.col("key").isNotNull())
+    goals = keyed_goals(api)
     last = (
         goals.withColumn("_doc", doc)
         .select(

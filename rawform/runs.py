@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawform import session
-from rawform.plans import catalog, catalog_jobs, okr_api, okr_jobs, okr_tables
+from rawform.plans import catalog, catalog_jobs, okr_api, okr_jobs, okr_tables, offers
+from rawform.plans.goal_history import goal_history as build_goal_history
 from rawform.sources import responses
 from rawform.sources.http import ArchiveTransport, fetch_pages
 from rawform.sources.tables import RAW_TABLES, landed
@@ -162,6 +163,18 @@ def listing_link_counts(spark, folder):
     return catalog.listing_link_counts(_read(spark, folder, "listing_fetches"))
 
 
+def daily_offers(spark, folder):
+    return offers.daily_offers(_read(spark, folder, "listing_fetches"), _pages(spark, folder))
+
+
+def product_listing_periods(spark, folder):
+    return offers.product_listing_periods(_read(spark, folder, "listing_fetches"))
+
+
+def record_low_prices(spark, folder):
+    return offers.record_low_prices(_pages(spark, folder), _read(spark, folder, "ad_records"))
+
+
 def _page_archive(spark, folder) -> ArchiveTransport:
     """The crawl's landed responses, replayed as a transport."""
     pages = _pages(spark, folder).withColumnRenamed("html", "body")
@@ -418,6 +431,10 @@ def goal_progress_by_team(spark, folder):
     return okr_api.goal_progress_by_team(_api(spark, folder))
 
 
+def goal_history(spark, folder):
+    return build_goal_history(_read(spark, folder, "goals_raw"), _api(spark, folder))
+
+
 def okr_daily_pull(spark, folder):
     """Every recorded daily pull, landed day by day into the raw tables."""
     raw = _raw(spark, folder)

@@ -61,9 +61,15 @@ def land_snapshots(spark: SparkSession, fetches: DataFrame, store: SnapshotStore
     """Append the accepted pages of ``fetches`` not yet landed; quarantine the rest.
     Returns the rows this run appended: ``fetch_id, load_date, url, html``."""
     accepted = accepted_pages(fetches).select("fetch_id", "load_date", "url", "html")
-    landed = _read_or_empty(spark, store.snapshots, SNAPSHOT_SCHEMA).select("load_date", "fetch_id")
-    # Joining on the partition column too lets Spark prune to the batch's days.
-    new = accepted.join(landed, ["load_date", "fetch_id"], "left_anti")
+    ids = accepted.select("load_date", "fetch_id")
+    days = [day for day, in ids.select("load_date").distinct().collect()]
+    landed = _read_or_empty(spark, store.snapshots, SNAPSHOT_SCHEMA).where(
+        F.col("load_date").isin(days)).select("load_date", "fetch_id")
+    # Only a rerun has ids that are landed: otherwise no page body takes part in a join.
+    again = ids.join(landed, ["load_date", "fetch_id"], "left_semi").checkpoint()
+    new = accepted
+    if not again.isEmpty():
+        new = accepted.join(again, ["load_date", "fetch_id"], "left_anti")
     append_run(new.select("fetch_id", "url", "html", "load_date"), store.snapshots, run_id,
                ["load_date"])
     rejected = gate_page_fetches(fetches)
@@ -196,7 +202,6 @@ def catalog_daily_run(spark: SparkSession, listings: DataFrame, transport,
     append_run(responses, responses_path, run_id)
     today = read_run(spark, responses_path, run_id, responses_schema)
     store = SnapshotStore(f"{root}/snapshots", f"{root}/quarantine")
-    snapshots = land_snapshots(spark, today, store, run_id)
-    pages = snapshots.join(today.select("fetch_id", "fetched_at", "status"), "fetch_id")
+    land_snapshots(spark, today, store, run_id)
     ads = AdsTable(tuple(ad_records_paths), f"{root}/ads", f"{root}/ads_rejects")
-    return add_ads(spark, pages, ads, run_date, run_id, layout)
+    return add_ads(spark, today, ads, run_date, run_id, layout)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rawform import session
 from rawform.plans import catalog, catalog_jobs, okr_api, okr_jobs, okr_tables, offers
+from rawform.plans import okr_quarantine
 from rawform.plans.goal_history import goal_history as build_goal_history
 from rawform.sources import responses
 from rawform.sources.http import ArchiveTransport, fetch_pages
@@ -376,6 +377,11 @@ def okr_refresh_job(spark, folder):
     return okr_jobs.okr_refresh_job(spark, _raw(spark, folder), root)
 
 
+def okr_refresh_quarantine(spark, folder):
+    root = session.new_work_dir(spark, "okr-sound")
+    return okr_quarantine.okr_refresh_quarantine(spark, _raw(spark, folder), root)
+
+
 def okr_ingest_then_refresh(spark, folder):
     root = session.new_work_dir(spark, "okr-daily")
     return okr_jobs.okr_ingest_then_refresh(spark, _api(spark, folder),

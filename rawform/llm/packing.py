@@ -39,7 +39,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         self.known: dict[bytes, bytes] = {}
 

@@ -108,6 +108,21 @@ def test_packing_fills_sequences_without_gaps(docs, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+def test_packing_reads_special_tokens_like_the_tokenizer(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    from tokenizers import Tokenizer
+
+    # Texts made up for the test.
+    texts = ["one <|endoftext|> two", "on<|endoftext|>e <|startoftext|> two<|startoftext|>"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in packing.pack_documents(table, path).collect()}
+    assert found[0]["length"] == 4
+    for doc_id, text in enumerate(texts):
+        ids = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
+        assert found[doc_id]["length"] == len(ids)
+        assert found[doc_id]["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
 def test_slot_plan_places_every_piece():
     histogram = {n: RNG.randint(1, 9) for n in RNG.sample(range(1, 101), 40)}
     room = Counter()

@@ -23,17 +23,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """One document of each group of near duplicates: the one with the smallest id, if any has one."""
     numbered = with_row_key(docs)
     grouped = simhash.near_duplicates(numbered, shingle_words=4, distance=4, row_key="row_key")
-    # A group's first id can be on several rows: one of them stays.
-    first = (
-        grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .withColumn("group", F.coalesce("component_id", F.lit(-1)))
-        .groupBy("group")
-        .agg(F.min("row_key").alias("row_key"))
-    )
-    return numbered.join(first.select("row_key"), "row_key", "left_semi").select(*docs.columns)
+    # Ids can be missing or shared by different texts, so they do not tell groups apart.
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = grouped.groupBy("root").agg(F.min(order).alias("first")).select("first.row_key")
+    return numbered.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

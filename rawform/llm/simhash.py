@@ -297,7 +297,8 @@ def near_duplicates(
     whose documents all lack an id has a null id.
 
     Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest
-    ``doc_id`` of the component, and the column ``row_key`` of ``docs`` if one is named.
+    ``doc_id`` of the component. If a column ``row_key`` of ``docs`` is named, it is returned
+    too, with ``root``: a fingerprint that tells components apart whatever ids they hold.
     """
     keep = ["doc_id", *([row_key] if row_key else [])]
     marked = saved(with_fingerprints(docs, shingle_words, *keep), "fingerprints")
@@ -307,10 +308,10 @@ def near_duplicates(
         "fp", "first_doc", F.coalesce("root", "fp").alias("root")
     )
     groups = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    of_fp = rooted.join(groups, "root").select("fp", "component_id")
+    of_fp = rooted.join(groups, "root").select("fp", "component_id", "root")
     return marked.join(of_fp, "fp").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id",
-        *keep[1:],
+        *([row_key, "root"] if row_key else []),
     )

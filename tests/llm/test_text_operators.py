@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rawform.llm import (
     code_search, decontamination, language_model, packing, page_text, private_data, quality,
     repeats, simhash, toxicity,
@@ -73,6 +74,15 @@ def test_simhash_groups_match_all_pairs(docs, none):
         assert row["component_id"] == min(ids)
 
 
+def test_one_document_of_each_near_duplicate_group_stays(spark):
+    a, b, c, d = BASE[:4]
+    # Unrelated texts without an id, and two groups whose smallest id is the same.
+    rows = [(None, a), (None, b), (None, a), (1, c), (1, d), (5, c), (None, d), (0, b), (1, c)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (0, b), (1, c), (1, d)])
+
+
 def test_simhash_search_finds_every_close_pair(spark):
     values = {RNG.getrandbits(64) for _ in range(150)}
     for value in list(values)[:80]:

@@ -1,9 +1,10 @@
 """Personal data and the terms that give it away.
 
 Emails, IP addresses, card and phone numbers are found by pattern. A term that keeps
-appearing beside one of them discloses it even when the value itself is gone: how much
-is estimated from the corpus, by comparing how often the term comes with the value to
-how often it appears at all. Terms above the disclosure threshold are found as well.
+appearing in the same texts as one of them discloses it even when the value itself is
+gone: how much is estimated from the corpus, by comparing how often the term comes with
+the value to how often it appears at all. Terms above the disclosure threshold are found
+as well, wherever they stand.
 Everything here is DataFrame and SQL functions.
 """
 
@@ -50,12 +51,12 @@ def _holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: Column) -> Column:
     """All matches of ``pattern``, leftmost first and not overlapping, with their places.
 
     The text between the matches gives their places: both come from the same search.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
@@ -71,12 +72,12 @@ def located(text: Column, pattern: str) -> Column:
         lambda value, gap: F.struct(value.alias("value"), F.coalesce(gap, F.lit(0)).alias("gap")),
     )
     return F.when(
-        text.rlike(pattern), F.aggregate(matches, start, add, lambda state: state["spans"])
+        F.rlike(text, pattern), F.aggregate(matches, start, add, lambda state: state["spans"])
     ).otherwise(F.array().cast(SPANS))
 
 
 def _spans_of(text: Column, rank: int, kind: str) -> Column:
-    held = F.filter(located(text, PATTERNS[kind]), lambda s: _holds(kind, s["value"]))
+    held = F.filter(located(text, F.lit(PATTERNS[kind])), lambda s: _holds(kind, s["value"]))
     return F.transform(
         held,
         lambda s: F.struct(
@@ -95,87 +96,96 @@ def count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
 
 
-def _beside(text: Column, window: int) -> Column:
-    """For each span, the words within ``window`` characters of it, with their places."""
+def disclosing_words(found: DataFrame, threshold: float, least_documents: int) -> DataFrame:
+    """The words of each text that disclose personal data of this or another text.
 
-    def words(span):
-        first = F.greatest(span["start"] - window, F.lit(0))
-        before = F.substring(text, first + 1, span["start"] - first)
-        after = F.substring(text, span["end"] + 1, F.lit(window))
-        # A word that the window cuts off is none.
-        left = F.filter(located(before, _WORD), lambda w: (w["start"] > 0) | (first == 0))
-        right = F.filter(located(after, _WORD), lambda w: w["end"] < window)
+    ``found`` needs ``text``, ``text_hash`` and ``base``. With the information content of a
+    value as -log of its share of all texts, a term discloses it if their pointwise mutual
+    information is at least ``threshold`` of that. Copies of one text count once.
 
-        def placed(found, shift):
-            return F.transform(
-                found,
-                lambda w: F.struct(
-                    F.lower(span["value"]).alias("entity"), F.lower(w["value"]).alias("term"),
-                    (w["start"] + shift).alias("start"), (w["end"] + shift).alias("end"),
-                ),
-            )
-
-        return F.concat(placed(left, first), placed(right, span["end"]))
-
-    return F.flatten(F.transform(F.col("base"), words))
-
-
-def disclosing_terms(
-    nearby: DataFrame, docs: DataFrame, threshold: float, least_documents: int
-) -> DataFrame:
-    """Terms (``entity``, ``term``) that disclose an entity they appear beside.
-
-    With the information content of an entity as -log of its share of all documents, a
-    term discloses it if their pointwise mutual information is at least ``threshold`` of
-    that. Copies of one text count once.
+    Returns ``text_hash`` and ``words``, as the text spells them, for texts that have any.
     """
-    total = float(docs.select(F.xxhash64("text").alias("h")).distinct().count())
+    total = float(found.select("text_hash").distinct().count())
 
-    def discloses(with_term: str) -> Column:
+    def discloses(together: Column, with_term: str) -> Column:
         information = F.log(F.lit(total) / F.col("with_entity"))
-        mutual = F.log(F.col("together") * total / F.col(with_term) / F.col("with_entity"))
+        mutual = F.log(together * total / F.col(with_term) / F.col("with_entity"))
         return (information > 0) & (mutual >= threshold * information)
 
-    pairs = nearby.select("entity", "term", "text_hash").distinct()
-    entities = pairs.groupBy("entity").agg(F.countDistinct("text_hash").alias("with_entity"))
-    # A term is in at least as many texts as it is in beside any personal data, which
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))
+    term = F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term")
+    values = F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))
+    holders = (
+        found.where(F.size("base") > 0)
+        .select("text_hash", F.explode(values).alias("entity"))
+        .distinct()
+    )
+    # A value in fewer texts cannot come with a term in enough of them.
+    entities = (
+        holders.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"))
+        .where(F.col("with_entity") >= least_documents)
+    )
+    holders = saved(holders.join(if_small(entities), "entity"), "holders")
+    holding = if_small(holders.select("text_hash").distinct())
+    beside = saved(
+        found.join(holding, "text_hash", "left_semi").select("text_hash", term).distinct(),
+        "beside",
+    )
+    # A term is in at least as many texts as it is in together with any personal data, which
     # rules out common words before the corpus is searched for the others.
-    beside = pairs.groupBy("term").agg(F.countDistinct("text_hash").alias("beside_any"))
+    counted = (
+        beside.groupBy("term")
+        .agg(F.count("*").alias("beside_any"))
+        .where(F.col("beside_any") >= least_documents)
+    )
     likely = saved(
-        pairs.groupBy("entity", "term")
+        beside.join(if_small(counted), "term")
+        .join(holders, "text_hash")
+        .where(discloses(F.least("beside_any", "with_entity"), "beside_any"))
+        .groupBy("entity", "with_entity", "term", "beside_any")
         .agg(F.count("*").alias("together"))
         .where(F.col("together") >= least_documents)
-        .join(entities, "entity")
-        .join(beside, "term")
-        .where(discloses("beside_any")),
+        .where(discloses(F.col("together"), "beside_any")),
         "terms",
     )
-    wanted = likely.select("term").distinct()
-    if wanted.isEmpty():
-        return likely.select("entity", "term")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    seen = docs.select(F.xxhash64("text").alias("text_hash"), F.explode_outer(words).alias("term"))
+    wanted = if_small(likely.select("term").distinct())
+    # Each of n copies counts as 1/n, so that the words need no shuffle to drop copies.
+    copies = found.groupBy("text_hash").agg(F.count("*").alias("n")).where("n > 1")
     appears = (
-        seen.join(if_small(wanted), "term")
+        found.join(if_small(copies), "text_hash", "left")
+        .select((1 / F.coalesce("n", F.lit(1))).alias("part"), term)
+        .join(wanted, "term")
         .groupBy("term")
-        .agg(F.countDistinct("text_hash").alias("with_term"))
+        .agg(F.round(F.sum("part")).alias("with_term"))
+    )
+    terms = saved(
+        likely.join(appears, "term")
+        .where(discloses(F.col("together"), "with_term"))
+        .select("term")
+        .distinct(),
+        "disclosing",
+    )
+    return (
+        found.select("text_hash", F.explode(words).alias("word"))
+        .join(if_small(terms), F.lower("word") == F.col("term"))
+        .groupBy("text_hash")
+        .agg(F.collect_set("word").alias("words"))
     )
-    return likely.join(appears, "term").where(discloses("with_term")).select("entity", "term")
 
 
 def find_private_data(
     docs: DataFrame,
     row_key: str = "doc_id",
-    window: int = 60,
     threshold: float = 0.95,
     least_documents: int = 3,
 ) -> DataFrame:
     """Spans of personal data, and of terms that disclose it, in every row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``row_key`` names a
-    column that tells rows apart; rows that share it also share the terms found. A null
-    text is empty and has no spans. Terms are looked for within ``window`` characters of
-    personal data and must appear beside it in ``least_documents`` different texts.
+    column to return beside ``doc_id``. A null text is empty and has no spans. A term must
+    come with the same personal data in ``least_documents`` different texts, at any distance;
+    it is then found everywhere, also in texts without that data.
 
     Returns ``doc_id``, the ``row_key`` column, ``base`` (emails, addresses and numbers)
     and ``spans`` (those and the terms), both arrays of (start, rank, end, kind) in order;
@@ -183,26 +193,23 @@ def find_private_data(
     """
     keys = list(dict.fromkeys(["doc_id", row_key]))
     texts = docs.select(*keys, F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    based = texts.withColumn("base", pattern_spans(F.col("text")))
     found = saved(
-        based.select(
-            *keys, "base", F.xxhash64("text").alias("text_hash"),
-            F.when(F.size("base") > 0, _beside(F.col("text"), window)).alias("nearby"),
+        texts.select(
+            "*", F.xxhash64("text").alias("text_hash"), pattern_spans(F.col("text")).alias("base")
         ),
         "private-data",
     )
-    nearby = found.select(row_key, "text_hash", F.inline("nearby"))
-    terms = disclosing_terms(nearby, texts, threshold, least_documents)
-    added = (
-        nearby.join(terms, ["entity", "term"])
-        .select(
-            F.col(row_key).alias("added_to"),
-            F.struct(
-                "start", F.lit(len(KINDS)).alias("rank"), "end", F.lit(TERM).alias("kind")
-            ).alias("span"),
-        )
-        .groupBy("added_to")
-        .agg(F.collect_set("span").alias("added"))
+    words = saved(disclosing_words(found, threshold, least_documents), "words")
+    # The words are letters only, and a word is a whole run of letters.
+    pattern = F.concat(
+        F.lit(r"(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})")
+    )
+    added = F.transform(
+        located(F.col("text"), pattern),
+        lambda s: F.struct(
+            s["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), s["end"].alias("end"),
+            F.lit(TERM).alias("kind"),
+        ),
     )
     plain = F.transform(
         "base",
@@ -212,14 +219,14 @@ def find_private_data(
         ),
     )
     return (
-        found.withColumn("base", plain)
-        .join(added, F.col(row_key) == F.col("added_to"), "left")
+        found.join(if_small(words), "text_hash", "left")
+        .withColumn("base", plain)
         .select(
             *keys,
             "base",
-            F.when(F.col("added").isNull(), F.col("base"))
+            F.when(F.col("words").isNull(), F.col("base"))
             # A word inside an address is that address's already.
-            .otherwise(F.array_sort(F.concat("base", _apart(F.col("added"), F.col("base")))))
+            .otherwise(F.array_sort(F.concat("base", _apart(added, F.col("base")))))
             .alias("spans"),
         )
     )

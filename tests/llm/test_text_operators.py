@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -224,6 +225,23 @@ def test_terms_that_disclose_an_address_are_found(spark):
     assert terms == {"zebediah"}
 
 
+def test_disclosing_terms_are_found_wherever_they_stand(spark):
+    # A made-up name far from its address, repeated, and once in a text without the address.
+    far = "so it is " * 20
+    rows = [(i, f"Zebediah {far} z@mail.example {far} zebediah, {i}") for i in range(30)]
+    rows += [(50, f"{far} ask ZEBEDIAH or zebediahs"), (None, f"{far} ask zebediah")]
+    rows += [(100 + i, f"{far} {i}") for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = private_data.find_private_data(table).where("size(spans) > 0").collect()
+    terms = {
+        r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"] if s["kind"] == "term"] for r in found
+    }
+    assert terms == {
+        doc_id: [(m.start(), m.end()) for m in re.finditer(r"\bzebediah\b", text, re.IGNORECASE)]
+        for doc_id, text in rows[:32]
+    }
+
+
 def test_leaks_survive_changed_words(spark, docs, none):
     items = [(0, prose(30)), (1, prose(25)), (2, "too short"), (3, None)]
     changed = items[0][1].split()

@@ -18,6 +18,7 @@ from rawform.llm import (
     code_search,
     decontamination,
     language_model,
+    lexical_search,
     packing,
     page_text,
     private_data,
@@ -25,6 +26,7 @@ from rawform.llm import (
     repeats,
     simhash,
     toxicity,
+    web_archive,
 )
 from rawform.llm.common import remainder, with_row_key
 
@@ -127,3 +129,18 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("starts").cast("bigint").alias("n_spans"),
         F.lower(F.hex("kept")).alias("kept_sha256"),
     )
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    docs, items = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    return lexical_search.rank_documents(docs, items, k=10)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to a content-addressed archive and read back from it."""
+    path = session.new_work_dir(spark, "web-archive")
+    web_archive.archive_pages(table(spark, folder, "pages"), path)
+    return web_archive.read_archive(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

@@ -101,8 +101,8 @@ class Rows:
         return names
 
 
-def shard_nodes(shard: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """The tree nodes of one shard, a depth at a time from the deepest up.
+def shard_nodes(shard: pd.DataFrame) -> pd.DataFrame:
+    """The tree nodes of one shard, from the deepest up.
 
     ``shard`` has distinct rows: ``turns`` (two numbers each), ``bytes`` of each turn,
     ``n_convs``, the smallest ``conv_id`` and ``ends_sha256``. The sums of a named node leave
@@ -110,7 +110,7 @@ def shard_nodes(shard: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """
     rows = Rows(shard)
     first_names, last_names = rows.path_names(0), rows.path_names(len(shard) - 1)
-    below, below_top = None, None
+    found, below_top = [], None
     children, leaves, saved_bytes = np.zeros((3, len(shard)), np.int64)
     node_of = np.zeros(len(shard), np.int64)
     levels = list(rows.levels())
@@ -119,32 +119,43 @@ def shard_nodes(shard: pd.DataFrame) -> Iterator[pd.DataFrame]:
         at = np.flatnonzero(starts)
         top = reach[at]
         n_convs = np.add.reduceat(rows.n_convs[reach], at)
-        node = pd.DataFrame({"conv_id": np.minimum.reduceat(rows.conv_ids[reach], at)})
+        least = np.minimum.reduceat(rows.conv_ids[reach], at)
         name = np.full(len(top), None, object)
         # The shard's first row is in the first node of its level, the last row in the last.
         if depth < len(first_names):
             name[0] = first_names[depth]
         if depth < len(last_names):
             name[-1] = last_names[depth]
-        if below is not None:
+        if found:
             node_of[reach] = np.cumsum(starts) - 1
-            below["parent_conv_id"] = node["conv_id"].to_numpy()[node_of[below_top]]
-            below["parent"] = name[node_of[below_top]]
-            yield below
+            found[-1]["parent_conv_id"] = least[node_of[below_top]]
+            found[-1]["parent"] = name[node_of[below_top]]
         own = rows.bytes[rows.offsets[top] + depth - 1] if depth else np.zeros(1, np.int64)
         whole = np.array([n is None for n in name])
         n_children = np.add.reduceat(children[reach], at)
         n_leaves = np.add.reduceat(leaves[reach], at) + (whole & (n_children == 0))
         total = np.add.reduceat(saved_bytes[reach], at) + np.where(whole, (n_convs - 1) * own, 0)
-        node["depth"], node["parent_conv_id"], node["n_convs"] = depth, None, n_convs
-        node["n_children"], node["n_leaves"], node["saved_tokens"] = n_children, n_leaves, total
         ended = rows.lengths[top] == depth
-        node["ends_sha256"] = np.where(ended, rows.ends[top], np.where(whole, NO_ENDS, None))
-        node["last_bytes"], node["node"], node["parent"] = own, name, None
+        unknown = np.full(len(top), None, object)
+        found.append(
+            {
+                "conv_id": least,
+                "depth": np.full(len(top), depth),
+                "parent_conv_id": unknown,
+                "n_convs": n_convs,
+                "n_children": n_children,
+                "n_leaves": n_leaves,
+                "saved_tokens": total,
+                "ends_sha256": np.where(ended, rows.ends[top], np.where(whole, NO_ENDS, None)),
+                "last_bytes": own,
+                "node": name,
+                "parent": unknown,
+            }
+        )
         children, leaves, saved_bytes = np.zeros((3, len(shard)), np.int64)
         children[top], leaves[top], saved_bytes[top] = whole, n_leaves * whole, total * whole
-        below, below_top = node, top
-    yield below
+        below_top = top
+    return pd.DataFrame({c: np.concatenate([level[c] for level in found]) for c in found[0]})
 
 
 def join_shards(parts: pd.DataFrame) -> pd.DataFrame:
@@ -256,7 +267,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     def nodes(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filled = [frame for frame in frames if len(frame)]
         if filled:
-            yield from shard_nodes(pd.concat(filled, ignore_index=True))
+            yield shard_nodes(pd.concat(filled, ignore_index=True))
 
     parts = saved(rows.repartitionByRange(shards, "turns").mapInPandas(nodes, PARTS), "tree-nodes")
     # Their number grows with the shards and the longest conversation, not with the rows.

@@ -28,7 +28,7 @@ from rawform.llm import (
     toxicity,
     web_archive,
 )
-from rawform.llm.common import remainder, with_row_key
+from rawform.llm.common import remainder
 
 PACK_TOKENIZER = "word_bpe_49k.json"
 
@@ -85,8 +85,7 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data, and terms that disclose it, in every document."""
-    docs = with_row_key(table(spark, folder, "documents"))
-    found = private_data.find_private_data(docs, row_key="row_key")
+    found = private_data.find_private_data(table(spark, folder, "documents"))
     counts = [
         private_data.count_of(F.col("base"), kind).alias(f"n_{kind}")
         for kind in private_data.KINDS

@@ -8,8 +8,11 @@ planned slot that belongs to its rank among the pieces of its length.
 from __future__ import annotations
 
 import bisect
+import functools
 import os
+import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -24,44 +27,82 @@ SLOTS = (
     "length bigint, first_rank bigint, next_rank bigint, per_sequence bigint, "
     "first_sequence bigint, first_offset bigint"
 )
+# Latin letters whose lower case is one letter, then marks that neither make a contraction
+# nor belong to a special token.
+PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:;=?@\[-`{}~]*)")
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit bytes, remembering words.
 
     The tokenizer treats text between ASCII white space independently, so a text's ids
-    are its words' ids one after the other and a repeated word is looked up. At most
-    about ``remembered`` words are kept.
+    are its words' ids one after the other and a repeated word is looked up. Most new words
+    are known letters in another case or with other punctuation behind them: where the
+    tokenizer treats those parts independently too, their ids are put together as well.
+    At most about ``remembered`` words are kept.
     """
 
     def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # For parts that are already in lower case and split off.
+        self.of_parts = Tokenizer.from_file(path)
+        self.of_parts.normalizer = normalizers.Sequence([])
+        self.of_parts.pre_tokenizer = pre_tokenizers.ByteLevel(
+            add_prefix_space=False, use_regex=False
+        )
         self.remembered = remembered
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        whole, letters, marks = (
+            self._encoded(t, [w])[0]
+            for t, w in ((self.tokenizer, "\u00c9Lan,;"), (self.of_parts, "\u00e9lan"), (self.of_parts, ",;"))
+        )
+        self.splits = whole == letters + marks
+
+    @staticmethod
+    def _encoded(tokenizer, words: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", item.ids).tobytes() for item in found]
+
+    def _learn(self, words: list[bytes]) -> None:
+        whole, split = [], []
+        for word in words:
+            text = word.decode()
+            plain = PLAIN_WORD.fullmatch(text) if self.splits else None
+            if plain:
+                split.append((word, plain[1].lower(), plain[2]))
+            else:
+                whole.append((word, text))
+        parts = [p for p in {part for _, *both in split for part in both} if p not in self.parts]
+        self.parts.update(zip(parts, self._encoded(self.of_parts, parts)))
+        for word, letters, marks in split:
+            self.known[word] = self.parts[letters] + self.parts[marks]
+        ids = self._encoded(self.tokenizer, [text for _, text in whole])
+        self.known.update((word, found) for (word, _), found in zip(whole, ids))
 
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         if len(self.known) > self.remembered:
             self.known.clear()
-        known = self.known
+            self.parts.clear()
+        self._learn(list({w for text in texts for w in text.split() if w not in self.known}))
         for text in texts:
-            words = text.split()
-            new = [w for w in set(words) if w not in known]
-            encoded = self.tokenizer.encode_batch_fast(
-                [w.decode() for w in new], add_special_tokens=False
-            )
-            for word, item in zip(new, encoded):
-                known[word] = b"".join(i.to_bytes(4, "little") for i in item.ids)
-            yield b"".join(map(known.__getitem__, words))
+            yield b"".join(map(self.known.__getitem__, text.split()))
+
+
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One per Python worker, so that its tasks share the words they have seen."""
+    return WordTokenizer(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Token counts and checksums of every document, cut where it exceeds ``capacity``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         end, step = end_id.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             rows = []

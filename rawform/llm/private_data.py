@@ -174,25 +174,8 @@ def disclosing_words(found: DataFrame, threshold: float, least_documents: int) -
     )
 
 
-def find_private_data(
-    docs: DataFrame,
-    row_key: str = "doc_id",
-    threshold: float = 0.95,
-    least_documents: int = 3,
-) -> DataFrame:
-    """Spans of personal data, and of terms that disclose it, in every row of ``docs``.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``row_key`` names a
-    column to return beside ``doc_id``. A null text is empty and has no spans. A term must
-    come with the same personal data in ``least_documents`` different texts, at any distance;
-    it is then found everywhere, also in texts without that data.
-
-    Returns ``doc_id``, the ``row_key`` column, ``base`` (emails, addresses and numbers)
-    and ``spans`` (those and the terms), both arrays of (start, rank, end, kind) in order;
-    places are in code points, the end exclusive.
-    """
-    keys = list(dict.fromkeys(["doc_id", row_key]))
-    texts = docs.select(*keys, F.coalesce(F.col("text"), F.lit("")).alias("text"))
+def _with_spans(texts: DataFrame, threshold: float, least_documents: int) -> DataFrame:
+    """``texts`` (``row``, ``text``) with ``base`` and ``spans``; ``row`` may be any column."""
     found = saved(
         texts.select(
             "*", F.xxhash64("text").alias("text_hash"), pattern_spans(F.col("text")).alias("base")
@@ -222,7 +205,8 @@ def find_private_data(
         found.join(if_small(words), "text_hash", "left")
         .withColumn("base", plain)
         .select(
-            *keys,
+            "row",
+            "text",
             "base",
             F.when(F.col("words").isNull(), F.col("base"))
             # A word inside an address is that address's already.
@@ -232,6 +216,47 @@ def find_private_data(
     )
 
 
+def find_private_data(
+    docs: DataFrame,
+    row_key: str = "doc_id",
+    threshold: float = 0.95,
+    least_documents: int = 3,
+) -> DataFrame:
+    """Spans of personal data, and of terms that disclose it, in every row of ``docs``.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``row_key`` names a
+    column to return beside ``doc_id``. A null text is empty and has no spans. A term must
+    come with the same personal data in ``least_documents`` different texts, at any distance;
+    it is then found everywhere, also in texts without that data. Repeated rows are returned
+    as often as they occur, but count as one text.
+
+    Returns ``doc_id``, the ``row_key`` column, ``base`` (emails, addresses and numbers)
+    and ``spans`` (those and the terms), both arrays of (start, rank, end, kind) in order;
+    places are in code points, the end exclusive.
+    """
+    keys = list(dict.fromkeys(["doc_id", row_key]))
+    texts = docs.select(F.struct(*keys).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    found = _with_spans(texts, threshold, least_documents)
+    return found.select(*(f"row.{k}" for k in keys), "base", "spans")
+
+
+def hide_private_data(
+    docs: DataFrame, threshold: float = 0.95, least_documents: int = 3
+) -> DataFrame:
+    """``docs`` with the spans of ``find_private_data`` generalised in ``text``.
+
+    All columns and rows are returned, whatever the columns' names; a null text stays null.
+    """
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    row = F.struct(F.col("text").isNull().alias("no text"), *others)
+    texts = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    found = _with_spans(texts, threshold, least_documents)
+    text = F.when(~F.col("row")["no text"], without_private_data(F.col("text"), F.col("spans")))
+    return found.select(
+        *(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)
+    )
+
+
 def _apart(added: Column, base: Column) -> Column:
     return F.filter(
         added,

@@ -39,10 +39,10 @@ class WordTokenizer:
     are its words' ids one after the other and a repeated word is looked up. Most new words
     are known letters in another case or with other punctuation behind them: where the
     tokenizer treats those parts independently too, their ids are put together as well.
-    At most about ``remembered`` words are kept.
+    At most about ``remembered`` words and parts are kept, some 100 MB.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
@@ -84,9 +84,9 @@ class WordTokenizer:
         self.known.update((word, found) for (word, _), found in zip(whole, ids))
 
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
-        if len(self.known) > self.remembered:
-            self.known.clear()
-            self.parts.clear()
+        for words in (self.known, self.parts):
+            if len(words) > self.remembered:
+                words.clear()
         self._learn(list({w for text in texts for w in text.split() if w not in self.known}))
         for text in texts:
             yield b"".join(map(self.known.__getitem__, text.split()))

@@ -364,6 +364,46 @@ def list_calls(api: DataFrame) -> DataFrame:
     )
 
 
+_PAGE = r"(?<=[?&]page=)[0-9]+"
+
+
+def _page(url: Column) -> Column:
+    """The page number in ``url``; a list's first page may go without."""
+    return F.coalesce(F.regexp_extract(url, _PAGE, 0).try_cast("int"), F.lit(1))
+
+
+def next_list_pages(pages: DataFrame, answers: DataFrame) -> DataFrame:
+    """The ``url`` of the page after each of ``pages`` that lists something new.
+
+    A list ends with a page that has no records, and also where a page begins with the same
+    record as an earlier one in ``answers``: then the API gives the whole list at once.
+    """
+    first = F.coalesce(
+        *(F.get_json_object("body", f"$.data.{name}[0]") for name in ("user", "team", "goal"))
+    )
+
+    def listed(df: DataFrame) -> DataFrame:
+        return df.select(
+            "url", _page(F.col("url")).alias("page"), F.md5(first).alias("first"),
+            F.regexp_replace("url", r"[?&]page=[0-9]+", "").alias("list"),
+        ).where("first is not null")
+
+    earlier = listed(answers).groupBy("list", "first").agg(F.min("page").alias("begins"))
+    following = F.when(
+        F.col("url").rlike(_PAGE), F.regexp_replace("url", F.lit(_PAGE), (F.col("page") + 1).cast("string"))
+    ).otherwise(F.concat("url", F.when(F.contains("url", F.lit("?")), "&").otherwise("?"), F.lit("page=2")))
+    return (
+        listed(pages).join(earlier, ["list", "first"]).where("page = begins")
+        .select(following.alias("url"))
+    )
+
+
+def without_list_ends(answers: DataFrame) -> DataFrame:
+    """``answers`` without the "not found" that some APIs give behind a list's last page."""
+    behind = (F.col("status") == 404) & (_page(F.col("url")) > 1)
+    return answers.where(~F.coalesce(behind, F.lit(False)))
+
+
 def complete_pulls(api: DataFrame, calls: DataFrame, teams_raw: DataFrame) -> DataFrame:
     """The responses of ``api`` that may land: pages of complete lists and, on days with a
     complete team list, the details of the teams landed by then."""

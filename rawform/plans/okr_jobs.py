@@ -15,13 +15,16 @@ from rawform.plans.okr_api import (
     keyed_record_rejects,
     list_calls,
     merge_pulls,
+    next_list_pages,
     plan_team_detail_requests,
     upsert_raw,
+    without_list_ends,
 )
 from rawform.plans.okr_tables import key_check_summary, typed_tables
 from rawform.operators.checks import primary_key_violations
 from rawform.operators.checks import foreign_key_violations
-from rawform.sources.http import fetch_by_key, fetch_pages
+from rawform.sources.crawl import crawl, landed_answers
+from rawform.sources.http import fetch_by_key
 from rawform.sources.tables import RAW_TABLES
 from rawform.sources.versions import TableSet, new_version_id
 
@@ -128,39 +131,31 @@ def okr_daily_pull(spark: SparkSession, transport, raw: dict[str, DataFrame], ro
                    list_paths: tuple[str, ...] = ("/user?include=org_members",
                                                   "/team?include=org_teams",
                                                   "/goal?goal_status=1", "/goal?goal_status=2"),
-                   num_partitions: int | None = None) -> DataFrame:
-    """A whole pull from the API: request the list endpoints, land the responses, then
-    plan one detail request per landed or listed team, land those responses too, and
-    merge everything into the raw tables (published as one version under ``root``).
-
-    Responses are landed before anything branches on them, so a task that Spark runs
-    twice cannot make the merge see two different answers. The team list is merged
-    before the detail requests are planned from it. Returns the four new states.
+                   num_partitions: int | None = None, run_id: str | None = None) -> DataFrame:
+    """A whole pull from the API: request every page of each list, then one detail for each
+    landed or listed team, and merge everything into the raw tables (published as one
+    version under ``root``). Returns the four new states.
+
+    The number of pages is not known ahead: each page is followed by the next until one has
+    nothing new. A list with a failed page lands nothing. All answers are landed in
+    ``{root}/api_responses`` before anything is read from them; calling again with the
+    ``run_id`` of a pull that stopped or had failures sends only the unanswered requests.
     """
-    from rawform.operators.sequence import stamp_ids
-    from rawform.sources.tables import append_run, read_run
-
     version = new_version_id()
-    landed_path = f"{root}/api_responses"
-    schema = "response_id bigint, requested_at timestamp, url string, status int, body string, run_id string"
-
-    def land(urls: DataFrame, start_id: int) -> DataFrame:
-        fetched = fetch_pages(urls, transport, num_partitions)
-        stamped = stamp_ids(fetched, ["fetched_at", "url"], start_id=start_id, name="response_id")
-        append_run(stamped.select("response_id", F.col("fetched_at").alias("requested_at"), "url",
-                                  "status", "body"), landed_path, f"{version}-{start_id}")
-        return read_run(spark, landed_path, f"{version}-{start_id}", schema)
-
-    lists = spark.createDataFrame([(base_url + p,) for p in list_paths], "url string")
-    answers = land(lists, 0)
+    run_id = run_id or version
+    path = f"{root}/api_responses"
+
+    def following(pages: DataFrame) -> DataFrame:
+        return next_list_pages(pages, landed_answers(spark, path, run_id))
+
+    seeds = spark.createDataFrame([(base_url + p,) for p in list_paths], "url string")
+    answers = crawl(spark, transport, seeds, path, run_id, following, num_partitions=num_partitions)
+    answers = without_list_ends(answers)
     # A list with a failed call lands nothing.
-    listed = complete_pulls(answers, list_calls(answers), raw["teams_raw"])
-    teams_state = upsert_raw(raw["teams_raw"], batch_records(listed), "teams_raw", load_ts)
-    tables = TableSet(spark, root)
-    teams_state = tables.stage("teams_raw_listed", teams_state, version)
-    requests = plan_team_detail_requests(teams_state, listed, base_url)
-    first_detail_id = answers.agg(F.max("response_id")).first()[0] or 0
-    details = land(requests.select("url"), int(first_detail_id))
+    calls = TableSet(spark, root).stage("list_calls", list_calls(answers), version)
+    listed = complete_pulls(answers, calls, raw["teams_raw"])
+    requests = plan_team_detail_requests(raw["teams_raw"], listed, base_url).select("url")
+    details = crawl(spark, transport, requests, path, run_id, num_partitions=num_partitions)
     return okr_ingest_job(spark, listed.unionByName(details), raw, root, load_ts, version)
 
 

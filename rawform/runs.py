@@ -185,7 +185,7 @@ def _page_archive(spark, folder) -> ArchiveTransport:
 def fetch_product_pages(spark, folder):
     """One request per discovered product link, answered from the landed crawl."""
     links = catalog.discover_product_links(_read(spark, folder, "listing_fetches"))
-    return fetch_pages(links, _page_archive(spark, folder))
+    return fetch_pages(links, _page_archive(spark, folder)).select("url", "status", "body")
 
 
 def catalog_snapshot_job(spark, folder):
@@ -311,7 +311,7 @@ def plan_team_detail_requests(spark, folder):
 def fetch_team_details(spark, folder):
     """Detail requests for every landed or listed team, answered from the landed pull."""
     api = _api(spark, folder)
-    archive = ArchiveTransport(api, ["requested_at", "response_id"], "requested_at")
+    archive = ArchiveTransport(api, ["requested_at", "response_id"], "requested_at", missing=404)
     return okr_jobs.fetch_team_details(_read(spark, folder, "teams_raw"), api, archive)
 
 

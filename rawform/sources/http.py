@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rawform import session
+from rawform.operators.joins import broadcast_if_small
 
 FETCH_SCHEMA = "url string, status int, body string, fetched_at timestamp"
 
@@ -99,24 +100,31 @@ class ArchiveTransport:
 
     ``responses`` has ``url``, ``status``, ``body`` and the columns of ``order`` (a
     total order, latest last); the answer's ``fetched_at`` is the landed response's
-    ``time_col``. A URL with no landed response is answered 404 with no body.
+    ``time_col``. A URL with no landed response has the status ``missing`` and no body.
     """
 
-    def __init__(self, responses: DataFrame, order: list[str], time_col: str = "fetched_at"):
-        self.responses = responses.withColumnRenamed(time_col, "_answered_at")
-        self.order = ["_answered_at" if c == time_col else c for c in order]
+    def __init__(self, responses: DataFrame, order: list[str], time_col: str = "fetched_at",
+                 missing: int | None = None):
+        self.responses = responses
+        self.order = order
+        self.time_col = time_col
+        self.missing = missing
 
     def fetch_frame(self, urls: DataFrame) -> DataFrame:
-        keep = ["status", "body", "_answered_at"]
-        latest = self.responses.groupBy("url").agg(
-            F.max_by(F.struct(*keep), F.struct(*self.order)).alias("_r")
+        # The latest response is found without its body; only winners' bodies move.
+        wanted = broadcast_if_small(urls.select("url").distinct())
+        narrow = self.responses.select("url", *self.order).join(wanted, "url", "left_semi")
+        latest = narrow.groupBy("url").agg(F.max(F.struct(*self.order)).alias("_latest"))
+        winners = broadcast_if_small(latest.select("url", "_latest.*").checkpoint())
+        answers = (
+            self.responses.join(winners, ["url", *self.order], "left_semi")
+            .dropDuplicates(["url"])  # a response can be landed more than once
+            .select("url", "status", "body", F.col(self.time_col).alias("_answered_at"))
         )
-        answered = urls.select("url").join(latest, "url", "left")
-        return answered.select(
-            "url",
-            F.coalesce(F.col("_r.status"), F.lit(404)).alias("status"),
-            F.col("_r.body").alias("body"),
-            F.coalesce(F.col("_r._answered_at"), F.current_timestamp()).alias("fetched_at"),
+        status = F.when(F.col("_answered_at").isNull(), F.lit(self.missing)).otherwise(F.col("status"))
+        return urls.select("url").join(answers, "url", "left").select(
+            "url", status.cast("int").alias("status"), "body",
+            F.coalesce("_answered_at", F.current_timestamp()).alias("fetched_at"),
         )
 
 

@@ -47,7 +47,7 @@ def test_archive_transport_answers_with_the_latest_landed_response(spark):
     urls = spark.createDataFrame([("https://a/1",), ("https://a/9",)], "url string")
     got = {r.url: (r.status, r.body) for r in
            fetch_pages(urls, ArchiveTransport(landed_pages, ["fetched_at", "fetch_id"])).collect()}
-    assert got == {"https://a/1": (200, "new"), "https://a/9": (404, None)}
+    assert got == {"https://a/1": (200, "new"), "https://a/9": (None, None)}
 
 
 def test_daily_pull_lands_teams_before_planning_details(spark, work_dir):
@@ -56,7 +56,7 @@ def test_daily_pull_lands_teams_before_planning_details(spark, work_dir):
     raw = {t: landed(spark, folder, t) for t in RAW_TABLES}
     # Replay the recorded pull: the latest recorded answer to each URL.
     last_day = api.where(F.to_date("requested_at") == F.lit("2026-10-31"))
-    transport = ArchiveTransport(last_day, ["requested_at", "response_id"], "requested_at")
+    transport = ArchiveTransport(last_day, ["requested_at", "response_id"], "requested_at", missing=404)
     base = "https://okr.example.org/api"
     paths = tuple(r.url[len(base):] for r in last_day.select("url").distinct().collect()
                   if "/team/" not in r.url)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawform import session
-from rawform.plans import catalog, catalog_jobs, okr_api, okr_jobs, okr_tables, offers
+from rawform.plans import catalog, catalog_crawl, catalog_jobs, okr_api, okr_jobs, okr_tables, offers
 from rawform.plans import okr_quarantine
 from rawform.plans.goal_history import goal_history as build_goal_history
 from rawform.sources import responses
@@ -188,6 +188,13 @@ def fetch_product_pages(spark, folder):
     return fetch_pages(links, _page_archive(spark, folder)).select("url", "status", "body")
 
 
+def catalog_crawl_job(spark, folder):
+    """Every recorded daily crawl: listing pages, the products they link to, what failed."""
+    listings = _read(spark, folder, "listing_fetches")
+    root = session.new_work_dir(spark, "catalog-crawl")
+    return catalog_crawl.catalog_crawl_job(spark, listings, _pages(spark, folder), root)
+
+
 def catalog_snapshot_job(spark, folder):
     root = session.new_work_dir(spark, "catalog-snapshots")
     return catalog_jobs.catalog_snapshot_job(spark, _pages(spark, folder), root)

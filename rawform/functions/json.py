@@ -139,11 +139,37 @@ def is_valid_json(text: Column) -> Column:
     return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == end), F.lit(False))
 
 
+def _by_value(number: Column) -> Column:
+    """One text for all ways to write a JSON number: its digits without outer zeros and the
+    power of ten of the last one."""
+    plain = F.regexp_replace(number, "^-|[eE].*$", "")
+    power = F.coalesce(F.regexp_extract(number, "[eE](.*)$", 1).try_cast("bigint"), F.lit(0))
+    digits = F.ltrim(F.replace(plain, F.lit("."), F.lit("")), F.lit("0"))
+    significant = F.rtrim(digits, F.lit("0"))
+    behind_point = F.when(F.contains(plain, F.lit(".")), F.length(F.substring_index(plain, ".", -1)))
+    last = power - F.coalesce(behind_point, F.lit(0)) + F.length(digits) - F.length(significant)
+    sign = F.when(F.startswith(number, F.lit("-")), "-").otherwise("")
+    return F.when(significant == "", "0").otherwise(F.concat(sign, significant, F.lit("e"), last))
+
+
 def canonical_json(text: Column) -> Column:
     """A canonical rendering of a JSON document: keys sorted, white space removed and
     numbers written by value, so two documents are equal as JSON values exactly when
     their canonical texts are equal. Invalid JSON gives NULL."""
-    return F.to_json(F.try_parse_json(text))
+    before = F.regexp_extract_all(text, F.lit(_NUMBER), F.lit(1))
+    numbers = F.regexp_extract_all(text, F.lit(_NUMBER), F.lit(2))
+    marked = F.zip_with(
+        before, numbers, lambda b, n: F.concat(b, F.lit(f'"{NUMBER_MARK}'), _by_value(n), F.lit('"'))
+    )
+    # Every match begins where the last one ended, so taking them out leaves the end.
+    rest = F.regexp_replace(text, _NUMBER, "")
+    return F.to_json(F.try_parse_json(F.concat(F.array_join(marked, ""), rest)))
+
+
+def json_text_at(text: Column, path: Column) -> Column:
+    """The JSON text of the value at ``path``, with its numbers as the document has them."""
+    found = F.variant_get(F.try_parse_json(_marked(text)), path, "variant")
+    return exact(F.to_json(found))
 
 
 def json_kind(value: Column) -> Column:

@@ -42,17 +42,23 @@ def upsert_latest(
     payload: str,
     load_ts: Column,
     time_col: str = "datetime_load",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge one winning payload per key into a keyed document table.
 
     New keys are inserted with ``load_ts``; known keys take the new payload but keep
     their first load time; keys without a new payload are left as they are. Nothing
     is deleted, and merging the same batch again gives the same state.
+
+    If ``target`` is stored in ``buckets`` buckets of ``key``, the batch is dealt out like it,
+    and no stored document is shuffled.
     """
     old = target.select(
         F.col(key), F.col(time_col).alias("_old_ts"), F.col(payload).alias("_old")
     )
     new = latest.select(F.col(key), F.col(payload).alias("_new"))
+    if buckets:
+        new = new.repartition(buckets, key)
     return old.join(new, on=key, how="full_outer").select(
         F.coalesce(F.col("_old_ts"), load_ts.cast("timestamp_ntz")).alias(time_col),
         F.col(key),

@@ -453,14 +453,15 @@ def merge_pulls(raw: dict[str, DataFrame], records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- merges
 
 
-def upsert_raw(target: DataFrame, records: DataFrame, table: str, load_ts: Column) -> DataFrame:
+def upsert_raw(target: DataFrame, records: DataFrame, table: str, load_ts: Column,
+               buckets: int | None = None) -> DataFrame:
     """The new state of raw table ``table`` after merging the batch's ``records``
-    (as :func:`batch_records` gives them)."""
+    (as :func:`batch_records` gives them). ``buckets``: see :func:`upsert_latest`."""
     key, payload = RAW_TABLES[table]
     latest = latest_records(records, table).select(
         F.col("key").alias(key), F.col("record").alias(payload)
     )
-    return upsert_latest(target, latest, key, payload, load_ts)
+    return upsert_latest(target, latest, key, payload, load_ts, buckets=buckets)
 
 
 def okr_ingest_state(

@@ -32,15 +32,27 @@ from rawform.sources.versions import TableSet, new_version_id
 INGEST_ORDER = ["users_raw", "teams_raw", "team_members_raw", "goals_raw"]
 
 
+def stored_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The raw tables that the last ingest below ``root`` published, as the next one needs
+    them: merging into these shuffles only the new records."""
+    tables = TableSet(spark, root)
+    return {table: tables.read(table) for table in RAW_TABLES}
+
+
 def okr_ingest_job(spark: SparkSession, api: DataFrame, raw: dict[str, DataFrame], root: str,
                    load_ts: Column, version: str | None = None) -> DataFrame:
     """Merge one batch of API responses into the four raw tables and publish them as
     a new version under ``root``. Rejected responses, records without a valid key and
     a per-table load report are written beside the tables. Returns the four new
     states as ``(table_name, key, datetime_load, payload)``.
+
+    The tables are stored in buckets of their keys, as many as last time, at first as many
+    as there are shuffle partitions. See :func:`stored_raw_tables` for the next run.
     """
     version = version or new_version_id()
     tables = TableSet(spark, root)
+    stored = tables.buckets() if tables.current_version() else {}
+    at_first = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tables.stage("rejected_responses", gate_api_responses(api), version)
     # The batch is unwrapped once; every merge and report reads the landed records.
     records = tables.stage("records", batch_records(api), version)
@@ -48,7 +60,10 @@ def okr_ingest_job(spark: SparkSession, api: DataFrame, raw: dict[str, DataFrame
     tables.stage("load_report", ingest_load_report(raw, records), version)
     states = {}
     for table in INGEST_ORDER:
-        states[table] = tables.stage(table, upsert_raw(raw[table], records, table, load_ts), version)
+        key = RAW_TABLES[table][0]
+        buckets = stored[table][1] if table in stored else at_first
+        merged = upsert_raw(raw[table], records, table, load_ts, buckets)
+        states[table] = tables.stage_keyed(table, merged, version, key, buckets)
     tables.publish(version)
     out = None
     for table in INGEST_ORDER:

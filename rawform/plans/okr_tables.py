@@ -22,6 +22,7 @@ from rawform.functions.json import (
     field_present,
     integer_ok,
     json_kind,
+    json_text_at,
     parse_json,
     read_decimal,
     read_epoch,
@@ -347,8 +348,7 @@ def cast_failure_report(raw: dict[str, DataFrame]) -> DataFrame:
         p.select("table_name", "source_key", "field", F.col(p.columns[-1]).alias("_payload"))
         for p in parts
     ])
-    value = F.to_json(F.variant_get(F.try_parse_json(F.col("_payload")),
-                                    F.concat(F.lit("$."), F.col("field")), "variant"))
+    value = json_text_at(F.col("_payload"), F.concat(F.lit("$."), F.col("field")))
     return fails.select("table_name", "source_key", "field", value.alias("value"))
 
 

@@ -8,13 +8,17 @@ from pyspark.sql import SparkSession
 
 # Runtime SQL settings the jobs need: timestamps are UTC, JSON documents may repeat
 # a key (the last value wins), AQE splits skewed join partitions, and Arrow batches
-# to Python stay small because one page body can reach a few hundred kilobytes.
+# to Python stay small because one page body can reach a few hundred kilobytes. Streams
+# keep their state on disk and save only its changes.
 JOB_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -7,10 +7,9 @@ read, and every micro-batch write is idempotent, so a micro-batch replayed after
 failure changes nothing:
 
 * snapshot and ads appends skip fetch_ids and keys already landed;
-* aggregate updates are written to a folder named by the micro-batch id, replacing
-  whatever an earlier attempt of the same micro-batch wrote;
-* the keyed raw tables are versioned per micro-batch with a commit log, and a
-  micro-batch already in the log is skipped.
+* updated counters and winning records come from the stream's own state and are written to
+  a folder named by the micro-batch id, replacing whatever an earlier attempt of the same
+  micro-batch wrote.
 
 Streams run with ``trigger(availableNow=True)``: they process what has landed, then
 stop, which suits the daily landing cadence; the same code runs continuously with a
@@ -27,9 +26,9 @@ from pyspark.sql import functions as F
 
 from rawform.plans.catalog import DEFAULT_LAYOUT, CatalogLayout
 from rawform.plans.catalog_jobs import AdsTable, SnapshotStore, add_ads, inserted_ads, land_snapshots
-from rawform.plans.okr_api import RECORD_ORDER, batch_records
+from rawform.plans.okr_api import RECORD_ORDER, batch_records, okr_ingest_state
 from rawform.sources.responses import accepted_pages
-from rawform.sources.tables import RAW_TABLES, SCHEMAS
+from rawform.sources.tables import SCHEMAS
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: str, pattern: str = "*.parquet",
@@ -135,77 +134,18 @@ def fetch_status_counts_result(spark: SparkSession, updates: str) -> DataFrame:
     )
 
 
-STATE_SCHEMA = ("table_name string, key bigint, datetime_load timestamp_ntz, payload string, "
-                "w_requested_at timestamp, w_response_id bigint, w_p1 int, w_p2 int")
-LOG_SCHEMA = "version bigint"
-
-
-class RawState:
-    """The four keyed raw tables as one versioned state, with the request-order
-    position of each key's winning record, so records arriving out of order merge
-    correctly across micro-batches."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def committed(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return self.spark.createDataFrame([], LOG_SCHEMA)
-            raise
-
-    def latest_version(self) -> int | None:
-        return self.committed().agg(F.max("version")).first()[0]
-
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.root}/state/version={version}")
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/state/version={version}")
-        self.spark.createDataFrame([(version,)], LOG_SCHEMA).write.mode("append").parquet(
-            f"{self.root}/log")
-
-    def initialise(self, raw: dict[str, DataFrame]) -> None:
-        if self.latest_version() is not None:
-            return
-        parts = []
-        for table, (key, payload) in RAW_TABLES.items():
-            parts.append(raw[table].select(
-                F.lit(table).alias("table_name"), F.col(key).alias("key"), "datetime_load",
-                F.col(payload).alias("payload"), F.lit(None).cast("timestamp").alias("w_requested_at"),
-                F.lit(None).cast("bigint").alias("w_response_id"), F.lit(None).cast("int").alias("w_p1"),
-                F.lit(None).cast("int").alias("w_p2")))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        self.commit(out, -1)
-
-
-def merge_into_state(state: DataFrame, records: DataFrame, load_ts: Column) -> DataFrame:
-    """Merge a batch's records into the state: per (table, key) the record latest in
-    request order wins over the state's winner; first load times are kept."""
-    valid = records.where(F.col("key").isNotNull())
-    order = F.struct(*[F.col(c) for c in RECORD_ORDER])
-    latest = valid.groupBy("table_name", "key").agg(
-        F.max_by(F.struct(*RECORD_ORDER, "record"), order).alias("_n"))
-    merged = state.join(latest, ["table_name", "key"], "full_outer")
-    old_order = F.struct(F.col("w_requested_at").alias("requested_at"),
-                         F.col("w_response_id").alias("response_id"), F.col("w_p1").alias("p1"),
-                         F.col("w_p2").alias("p2"))
-    new_order = F.struct(*[F.col("_n")[c].alias(c) for c in RECORD_ORDER])
-    take_new = F.col("_n").isNotNull() & (
-        F.col("payload").isNull() | F.col("w_requested_at").isNull() | (new_order > old_order))
-    return merged.select(
-        "table_name", "key",
-        F.coalesce(F.col("datetime_load"), load_ts.cast("timestamp_ntz")).alias("datetime_load"),
-        F.when(take_new, F.col("_n.record")).otherwise(F.col("payload")).alias("payload"),
-        F.when(take_new, F.col("_n.requested_at")).otherwise(F.col("w_requested_at")).alias("w_requested_at"),
-        F.when(take_new, F.col("_n.response_id")).otherwise(F.col("w_response_id")).alias("w_response_id"),
-        F.when(take_new, F.col("_n.p1")).otherwise(F.col("w_p1")).cast("int").alias("w_p1"),
-        F.when(take_new, F.col("_n.p2")).otherwise(F.col("w_p2")).cast("int").alias("w_p2"),
+WINNER_SCHEMA = ("table_name string, key bigint, requested_at timestamp, response_id bigint, "
+                 "p1 int, p2 int, record string")
+
+
+def key_winners(records: DataFrame) -> DataFrame:
+    """Per table and valid key, the record last in request order (:data:`WINNER_SCHEMA`)."""
+    row = F.struct(*RECORD_ORDER, "record")
+    return (
+        records.where(F.col("key").isNotNull())
+        .groupBy("table_name", "key")
+        .agg(F.max_by(row, F.struct(*RECORD_ORDER)).alias("winner"))
+        .select("table_name", "key", "winner.*")
     )
 
 
@@ -214,20 +154,18 @@ def stream_okr_ingest(spark: SparkSession, folder: str, raw: dict[str, DataFrame
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge every newly landed API response file into the four raw tables, starting
     from ``raw``. Returns the final state as ``(table_name, key, datetime_load,
-    payload)``."""
-    state = RawState(spark, f"{root}/raw_state")
-    state.initialise(raw)
+    payload)``.
+
+    The stream's state store keeps the winning record of each key that the API has sent.
+    A micro-batch writes only the keys it touched, so its cost follows what it brings and
+    not what is stored; an older record that arrives late finds the newer one in the state.
+    """
+    changes = f"{root}/changes"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        current = RawState(session, state.root)
-        if current.committed().where(F.col("version") == batch_id).count() > 0:
-            return  # this micro-batch was merged before a restart
-        previous = current.latest_version()
-        merged = merge_into_state(current.read(previous), batch_records(batch), load_ts)
-        current.commit(merged, batch_id)
+        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
     stream = landed_stream(spark, folder, SCHEMAS["api_responses"], pattern, max_files_per_trigger)
-    run_until_drained(stream, process, f"{root}/checkpoints/okr_ingest")
-    final = state.read(state.latest_version())
-    return final.select("table_name", "key", "datetime_load", "payload")
+    run_until_drained(key_winners(batch_records(stream)), process, f"{root}/checkpoints/okr_ingest",
+                      "update")
+    return okr_ingest_state(raw, spark.read.schema(WINNER_SCHEMA).parquet(changes), load_ts)

@@ -8,7 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rawform.operators.loads import insert_if_absent, latest_per_key, upsert_latest
-from rawform.streaming.incremental import STATE_SCHEMA, merge_into_state
+from rawform.plans.okr_api import okr_ingest_state
+from rawform.sources.tables import RAW_TABLES, SCHEMAS
+from rawform.streaming.incremental import WINNER_SCHEMA, key_winners
 
 RECORDS = st.lists(st.tuples(st.integers(0, 5), st.sampled_from("abc")), min_size=1, max_size=12)
 SPLITS = st.lists(st.integers(0, 12), max_size=3)
@@ -69,15 +71,14 @@ def test_stream_merge_ignores_arrival_order(spark, records, cuts, reverse):
     schema = ("table_name string, key bigint, key_problem string, requested_at timestamp, "
               "response_id bigint, p1 int, p2 int, record string")
     ts = F.lit("2026-11-01").cast("timestamp_ntz")
-    empty = spark.createDataFrame([], STATE_SCHEMA)
+    raw = {t: spark.createDataFrame([], SCHEMAS[t]) for t in RAW_TABLES}
 
-    def merge(state, part):
-        out = merge_into_state(state, spark.createDataFrame(part, schema), ts)
-        return spark.createDataFrame(out.collect(), out.schema)
+    def merged(parts):
+        changes = spark.createDataFrame([], WINNER_SCHEMA)
+        for part in parts:
+            changes = changes.union(key_winners(spark.createDataFrame(part, schema)))
+        return rows(okr_ingest_state(raw, changes, ts))
 
-    parts = batches_of(records, cuts)
-    state = empty
-    for part in (reversed(parts) if reverse else parts):
-        state = merge(state, [r for r in recs if (r[1], r[4], r[7]) in {(k, o, v) for k, o, v in part}])
-    together = merge(empty, recs)
-    assert rows(state) == rows(together)
+    parts = [[r for r in recs if (r[1], r[4], r[7]) in {(k, o, v) for k, o, v in part}]
+             for part in batches_of(records, cuts)]
+    assert merged(reversed(parts) if reverse else parts) == merged([recs])

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -89,3 +90,28 @@ def test_okr_stream_equals_batch_after_restart(spark, work_dir):
     api = landed(spark, folder, "api_responses")
     want = okr_api.okr_ingest_state(raw, okr_api.batch_records(api), load_ts())
     assert state.exceptAll(want).count() == 0 and want.exceptAll(state).count() == 0
+
+
+def test_a_small_micro_batch_writes_only_the_keys_it_brings(spark, work_dir):
+    landing = os.path.join(work_dir, "api")
+    os.makedirs(landing)
+    raw = {t: landed(spark, data_dir("sf0.01"), t) for t in RAW_TABLES}
+
+    def land(name, at, users):
+        body = '{"data":{"user":[' + ",".join(f'{{"user_id":{u},"org_id":{at}}}' for u in users) + "]}}"
+        row = {"response_id": [at], "requested_at": [dt.datetime(2026, 11, 1, at)], "url": ["https://a/user?page=1"],
+               "status": [200], "body": [body]}
+        table = pa.table(row).cast(pa.schema([("response_id", pa.int64()), ("requested_at", pa.timestamp("us", "UTC")),
+                                              ("url", pa.string()), ("status", pa.int32()), ("body", pa.string())]))
+        pq.write_table(table, os.path.join(landing, name))
+        state = incremental.stream_okr_ingest(spark, landing, raw, work_dir, load_ts())
+        users = state.where("table_name = 'users_raw' and key >= 77000000000").collect()
+        return {r.key: r.payload for r in users}
+
+    def written(batch):
+        return spark.read.parquet(f"{work_dir}/changes/batch_id={batch}").count()
+
+    assert len(land("a.parquet", 2, range(77000000000, 77000000500))) == 500 and written(0) == 500
+    assert land("b.parquet", 3, [77000000007])[77000000007] == '{"user_id":77000000007,"org_id":3}' and written(1) == 1
+    # An older answer that lands late finds the newer one in the stream's state.
+    assert land("c.parquet", 1, [77000000007])[77000000007] == '{"user_id":77000000007,"org_id":3}'

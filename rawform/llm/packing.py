@@ -8,7 +8,6 @@ planned slot that belongs to its rank among the pieces of its length.
 from __future__ import annotations
 
 import bisect
-import functools
 import os
 import re
 import zlib
@@ -39,10 +38,10 @@ class WordTokenizer:
     are its words' ids one after the other and a repeated word is looked up. Most new words
     are known letters in another case or with other punctuation behind them: where the
     tokenizer treats those parts independently too, their ids are put together as well.
-    At most about ``remembered`` words and parts are kept, some 100 MB.
+    At most about ``remembered`` words and parts are kept, some 150 MB.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
@@ -92,17 +91,11 @@ class WordTokenizer:
             yield b"".join(map(self.known.__getitem__, text.split()))
 
 
-@functools.cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One per Python worker, so that its tasks share the words they have seen."""
-    return WordTokenizer(path)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Token counts and checksums of every document, cut where it exceeds ``capacity``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = WordTokenizer(tokenizer_path)
         end, step = end_id.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             rows = []

@@ -278,6 +278,45 @@ def test_page_text_keeps_the_article():
     assert page_text.main_text("plain words") == "plain words"
 
 
+LONG = "<p>" + "A long paragraph, with commas, of the article. " * 8 + "</p>"
+SHORT = "<h2>Short</h2><p>Few words.</p>"
+MENU = '<nav><a href="/">Home</a></nav><div class="sidebar"><p>Beside, beside, beside it all.</p></div>'
+
+
+@pytest.mark.parametrize(
+    "body, missing",
+    [
+        (f"<article><h1>T</h1><section>{LONG * 3}</section><section>{SHORT}</section></article>", ""),
+        (f"<div><h1>T</h1><p>Intro.</p><div>{LONG * 3}</div><p>The end.</p></div>", ""),
+        (f'<article><h1>T</h1>{LONG * 3}<div class="related-work">{SHORT}</div></article>', ""),
+        (f'<div class="has-sidebar"><h1>T</h1>{LONG}{SHORT}</div>', ""),
+        (f'<div class="page no-sidebar"><div class="x">{LONG}{SHORT}</div></div>', ""),
+        (f'<form action="/"><div>{LONG}{SHORT}</div></form>', ""),
+        (f"<article><header><h1>T</h1><p>By someone.</p></header>{LONG}</article>", "By someone."),
+        (f'<article><h1>T</h1>{LONG}</article><div id="comments">{LONG * 4}</div>', "LAST 4"),
+        (f'<main><article>{LONG}</article><form><label>Your name</label></form></main>', "Your name"),
+        (f'<article>{LONG}<div class="related"><a href="/a">Read this too</a></div></article>', "Read this too"),
+    ],
+)
+def test_page_text_keeps_whole_articles(body, missing):
+    wanted = [" ".join(t.split()) for t in re.split("<[^>]*>", body) if t.strip()]
+    wanted = wanted[: -int(missing[5:])] if missing.startswith("LAST") else [t for t in wanted if t != missing]
+    assert page_text.main_text(f"<html><body>{MENU}{body}<footer>Foot</footer></body></html>") == "\n".join(wanted)
+
+
+def test_pages_with_odd_rows(spark):
+    html = f"<article><h1>&Eacute;t&eacute;</h1>{LONG}</article>"
+    rows = [(1, "u", html, "x"), (1, "u", html, "x"), (2, None, None, "x"), (None, "v", "", None), (3, "w", LONG * 3000, "")]
+    schema = "page_id bigint, url string, html string, text string"
+    found = page_text.extract_pages(spark.createDataFrame(rows, schema)).collect()
+    assert Counter((r.page_id, r.url) for r in found) == Counter(r[:2] for r in rows)
+    assert all(r.n_chars == len(r.text) for r in found)
+    texts = {r.page_id: r.text for r in found}
+    assert texts[1].startswith("Été\nA long") and texts[2] == texts[None] == ""
+    assert texts[3].count("\n") == 2999
+    assert page_text.extract_pages(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_classifiers_on_held_out_rows(spark, none):
     good = [(i, prose(RNG.randint(30, 80))) for i in range(300)]
     # Junk and insults made up for the test.

@@ -255,6 +255,41 @@ def test_leaks_survive_changed_words(spark, docs, none):
     assert decontamination.find_leaks(none, benchmark).count() == 0
 
 
+def test_leaks_match_a_comparison_at_every_place(spark):
+    """Copies with a fifth of their words changed, parts of items and short items."""
+    items = [(i, prose(n)) for i, n in enumerate([20, 26, 33, 40, 47, 60] * 5 + [4, 5, 6, 9])]
+    rows = [(None, items[0][1]), (-1, items[0][1]), (-1, items[1][1])]
+    for i, text in items:
+        words = text.split()
+        changed = list(words)
+        for at in RNG.sample(range(len(words)), len(words) // 5):
+            changed[at] = "other"
+        part = words[len(words) // 3 :][:22]
+        rows += [
+            (3 * i, f"{prose(30)} {' '.join(changed)} {prose(9)}"),
+            (3 * i + 1, f"{' '.join(part)} {prose(50)}"),
+            (3 * i + 2, f"{prose(8)} {' '.join(words)}"),
+        ]
+    wanted = set()
+    for doc_id, text in rows:
+        words = text.split()
+        for item_id, item in items:
+            item = item.split()
+            length = min(len(item), 20)
+            least = length if length < 7 else -(-length * 4 // 5)
+            for shift in range(-len(item), len(words)):
+                same = [0 <= i + shift < len(words) and words[i + shift] == w for i, w in enumerate(item)]
+                if any(sum(same[a : a + length]) >= least for a in range(len(item) - length + 1)):
+                    wanted.add((doc_id, item_id))
+    found = decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id bigint, text string"),
+        spark.createDataFrame(items, "item_id bigint, text string"),
+    )
+    found = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert found <= wanted and len(found) >= 0.97 * len(wanted)
+    assert {(3 * i + 2, i) for i, _ in items} | {(None, 0), (-1, 0), (-1, 1)} <= found
+
+
 def test_code_search_is_exact(spark):
     codes = [(i, RNG.getrandbits(63)) for i in range(300)] + [(1000 + i, 5) for i in range(30)]
     table = spark.createDataFrame([*codes, codes[0]], "id bigint, code bigint")

@@ -481,28 +481,33 @@ def okr_ingest_state(
 def ingest_load_report(raw: dict[str, DataFrame], records: DataFrame) -> DataFrame:
     """Per raw table: records received, rejected, distinct keys, inserted, updated.
 
-    Records are first counted per key (rejected ones under a NULL key), so only one
-    row per key meets the landed keys.
+    Records are counted per key (rejected ones under a NULL key) and meet the landed keys
+    of all tables in one shuffle.
     """
-    out = None
+    brought = records.select("table_name", "key", "response_id", "p1", "p2").distinct().select(
+        "table_name", "key", F.lit(1).alias("_rows"), F.lit(False).alias("_landed"))
+    rows = brought
     for table, (key, _) in RAW_TABLES.items():
-        positions = records.where(F.col("table_name") == table).select(
-            "key", "response_id", "p1", "p2").distinct()
-        per_key = positions.groupBy("key").agg(F.count("*").alias("_rows"))
-        landed = raw[table].select(F.col(key).alias("key")).distinct().withColumn(
-            "_landed", F.lit(True)
+        rows = rows.unionByName(
+            raw[table].where(F.col(key).isNotNull()).select(
+                F.lit(table).alias("table_name"), F.col(key).alias("key"), F.lit(0).alias("_rows"),
+                F.lit(True).alias("_landed"))
         )
-        flagged = per_key.join(landed, "key", "left")
-        valid = F.col("key").isNotNull()
-        row = flagged.agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("records"),
-            F.coalesce(F.sum(F.when(~valid, F.col("_rows"))), F.lit(0)).cast("bigint").alias("rejected"),
-            F.count_if(valid).alias("distinct_keys"),
-            F.count_if(valid & F.col("_landed").isNull()).alias("inserted"),
-            F.count_if(valid & F.col("_landed").isNotNull()).alias("updated"),
-        ).select(F.lit(table).alias("table_name"), "*")
-        out = row if out is None else out.unionByName(row)
-    return out
+    per_key = rows.groupBy("table_name", "key").agg(
+        F.sum("_rows").alias("_rows"), F.bool_or("_landed").alias("_landed")).where("_rows > 0")
+    valid = F.col("key").isNotNull()
+    counts = per_key.groupBy("table_name").agg(
+        F.sum("_rows").alias("records"),
+        F.sum(F.when(~valid, F.col("_rows"))).alias("rejected"),
+        F.count_if(valid).alias("distinct_keys"),
+        F.count_if(valid & ~F.col("_landed")).alias("inserted"),
+        F.count_if(valid & F.col("_landed")).alias("updated"),
+    )
+    # A table that the batch brings nothing for has a row of zeros.
+    tables = records.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, RAW_TABLES))).alias("table_name"))
+    return tables.join(counts, "table_name", "left").select(
+        "table_name", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts.columns[1:]))
 
 
 def keys_missing_from_batch(raw: dict[str, DataFrame], records: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from rawform.functions.json import (
     try_integer,
 )
 from rawform.functions.text import ustrip
-from rawform.operators.checks import foreign_key_violations, primary_key_violations, row_counts
+from rawform.operators.checks import duplicate_keys, orphan_keys, row_counts
 from rawform.operators.hierarchy import walk_parents
 from rawform.sources.tables import RAW_TABLES
 
@@ -262,38 +262,23 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def primary_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, key_value, occurrences)`` for duplicated or NULL keys."""
-    return _union([
-        primary_key_violations(tables[table].select(key), key).select(
-            F.lit(table).alias("table_name"), "key_value", "occurrences")
-        for _, table, key in PRIMARY_KEYS
-    ])
+    return duplicate_keys(tables, {table: key for _, table, key in PRIMARY_KEYS})
 
 
 def foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """``(fk_name, child_value, child_rows)`` for child values without a parent."""
-    return _union([
-        foreign_key_violations(tables[child].select(ccol), ccol, tables[parent].select(pcol), pcol)
-        .select(F.lit(name).alias("fk_name"), "child_value", "child_rows")
-        for name, child, ccol, parent, pcol in FOREIGN_KEYS
-    ])
+    return orphan_keys(tables, FOREIGN_KEYS)
 
 
 def key_check_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per check: ``(check_name, violations)``, violations being distinct
     offending key values (NULL counting as one); all eleven checks always appear."""
-    names = [name for name, _, _ in PRIMARY_KEYS] + [name for name, *_ in FOREIGN_KEYS]
-    pk = _union([
-        primary_key_violations(tables[table].select(key), key).select(
-            F.lit(name).alias("check_name"))
-        for name, table, key in PRIMARY_KEYS
-    ])
-    fk = _union([
-        foreign_key_violations(tables[child].select(ccol), ccol, tables[parent].select(pcol), pcol)
-        .select(F.lit(name).alias("check_name"))
-        for name, child, ccol, parent, pcol in FOREIGN_KEYS
-    ])
+    names = {table: name for name, table, _ in PRIMARY_KEYS}
+    check_of = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    pk = primary_key_report(tables).select(check_of[F.col("table_name")].alias("check_name"))
+    fk = foreign_key_report(tables).select(F.col("fk_name").alias("check_name"))
     counts = pk.unionByName(fk).groupBy("check_name").agg(F.count("*").alias("violations"))
-    all_checks = F.array(*[F.lit(n) for n in names])
+    all_checks = F.array(*[F.lit(n) for n in [*names.values(), *(name for name, *_ in FOREIGN_KEYS)]])
     base = counts.sparkSession.range(1).select(F.explode(all_checks).alias("check_name"))
     return base.join(counts, "check_name", "left").select(
         "check_name", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")

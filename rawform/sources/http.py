@@ -1,8 +1,8 @@
 """Fetching URLs as a Spark job.
 
 ``fetch_pages`` sends one GET per row of a URL table. Requests run inside Python
-workers, one HTTP session per partition, so the partition count caps the number of
-concurrent requests against a site. The responses are landed at once, so that reading
+workers, one after the other in each task, and the URLs of one host are dealt to a fixed
+number of tasks, so that a larger cluster never sends a site more requests at once. The responses are landed at once, so that reading
 them again sends nothing again; only a retried task repeats its requests.
 
 A transport turns a URL into ``(status, body)``. :class:`HttpTransport` calls the
@@ -129,21 +129,23 @@ class ArchiveTransport:
 
 
 def fetch_by_key(keys: DataFrame, key: str, url_template: str, transport,
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, most_per_host: int = 8) -> DataFrame:
     """One detail request per distinct value of ``key``: the URL is ``url_template``
     with the key in place of ``%s`` (``format_string``). Returns ``(key, url, status,
     body, fetched_at)``; failed requests are kept for the caller to gate."""
     requests = keys.select(key).distinct().select(
         key, F.format_string(url_template, F.col(key).cast("string")).alias("url"))
-    fetched = fetch_pages(requests.select("url"), transport, num_partitions)
+    fetched = fetch_pages(requests.select("url"), transport, num_partitions, most_per_host)
     return requests.join(fetched, "url").select(key, "url", "status", "body", "fetched_at")
 
 
-def fetch_pages(urls: DataFrame, transport, num_partitions: int | None = None) -> DataFrame:
+def fetch_pages(urls: DataFrame, transport, num_partitions: int | None = None,
+                most_per_host: int = 8) -> DataFrame:
     """``(url, status, body, fetched_at)`` for every row of ``urls`` (column ``url``).
 
     Requests are spread over ``num_partitions`` tasks, by default one for each core, and
-    sent at once: the responses are written to the checkpoint folder, so that later steps
+    sent at once, but never more than ``most_per_host`` at a time to the same host (Spark's
+    speculative execution, which runs slow tasks twice, must be off for that). The responses are written to the checkpoint folder, so that later steps
     read them as often as they need without asking again.
     """
     if hasattr(transport, "fetch_frame"):
@@ -168,7 +170,11 @@ def fetch_pages(urls: DataFrame, transport, num_partitions: int | None = None) -
             )
 
     spark = urls.sparkSession
-    spread = urls.select("url").repartition(num_partitions or spark.sparkContext.defaultParallelism)
+    # All URLs of a host that share a slot are in one task, which sends them one by one.
+    host = F.lower(F.try_parse_url(F.col("url"), F.lit("HOST")))
+    slot = F.pmod(F.xxhash64("url"), F.lit(most_per_host))
+    tasks = num_partitions or spark.sparkContext.defaultParallelism
+    spread = urls.select("url").repartition(tasks, host, slot)
     landed = session.new_work_dir(spark, "responses")
     spread.mapInArrow(run, FETCH_SCHEMA).write.parquet(landed)
     return spark.read.schema(FETCH_SCHEMA).parquet(landed)

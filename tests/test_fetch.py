@@ -27,7 +27,17 @@ class FakeTransport:
         return get
 
 
-# The fake transport travels to the Python workers with the task.
+class TaskTransport:
+    """Answers every URL with the number of the task that asked."""
+
+    def open(self):
+        from pyspark import TaskContext
+
+        task = str(TaskContext.get().partitionId())
+        return lambda url: (200, task)
+
+
+# The fake transports travel to the Python workers with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -39,6 +49,16 @@ def test_fetch_pages_one_request_per_row(spark):
     assert all(isinstance(r.fetched_at, dt.datetime) for r in got)
 
 
+def test_a_host_gets_few_requests_at_once_on_any_cluster(spark):
+    rows = [(f"https://{host}/{i}",) for host in ("a.example", "A.example", "b.example") for i in range(200)]
+    urls = spark.createDataFrame([*rows, ("no url",), (None,)], "url string")
+    got = fetch_pages(urls, TaskTransport(), num_partitions=64, most_per_host=3).collect()
+    assert len(got) == len(rows) + 2
+    for host in ("a.example", "b.example"):
+        tasks = {r.body for r in got if r.url and host in r.url.lower()}
+        assert 1 < len(tasks) <= 3
+
+
 def test_archive_transport_answers_with_the_latest_landed_response(spark):
     landed_pages = spark.createDataFrame(
         [("https://a/1", 500, None, dt.datetime(2026, 1, 1), 1),

@@ -5,7 +5,9 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rawform.operators.checks import foreign_key_violations, primary_key_violations
+from rawform.operators.checks import (
+    duplicate_keys, foreign_key_violations, orphan_keys, primary_key_violations,
+)
 from rawform.operators.loads import insert_if_absent, upsert_latest
 from rawform.operators.sequence import previous_in_sequence, sequence_within, stamp_ids
 
@@ -82,3 +84,27 @@ def test_key_checks(spark):
     parent = spark.createDataFrame([(1,)], "p bigint")
     fk = [tuple(r) for r in foreign_key_violations(child, "c", parent, "p").collect()]
     assert fk == [(9, 1)]
+
+
+def test_checks_of_many_keys_equal_single_checks_in_one_shuffle(spark):
+    tables = {
+        "a": spark.createDataFrame([(1, 5), (1, 6), (2, None), (None, 6), (7, 7)], "k bigint, r int"),
+        "b": spark.createDataFrame([(5, 1), (5, 9), (None, 9)], "k bigint, r int"),
+        "none": spark.createDataFrame([], "k bigint, r int"),
+    }
+    keys = [("a_b", "a", "r", "b", "k"), ("b_a", "b", "r", "a", "k"), ("b_none", "b", "k", "none", "k"),
+            ("none_a", "none", "r", "a", "k"), ("a_a", "a", "r", "a", "k")]
+    found = orphan_keys(tables, keys)
+    expected = [
+        (name, *row)
+        for name, child, column, parent, key in keys
+        for row in foreign_key_violations(tables[child], column, tables[parent], key).collect()
+    ]
+    assert sorted(map(tuple, found.collect())) == sorted(expected) and expected
+    doubles = duplicate_keys(tables, dict.fromkeys(tables, "k"))
+    expected = {(t, *r) for t in tables for r in primary_key_violations(tables[t], "k").collect()}
+    assert set(map(tuple, doubles.collect())) == expected
+    for checked in (found, doubles):
+        # A frame that has not run yet shows its plan once.
+        plan = checked.select("*")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Join" not in plan

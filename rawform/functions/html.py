@@ -13,12 +13,19 @@ Reading rules, the lenient ones browsers and forgiving parsers share:
 * Void elements (listed below) never have content.
 * Text and attribute values have entities decoded. An element's text joins all its
   descendant text with no separator, leaving out comments, scripts and styles.
+
+A page's text is held once, and an element knows where its own part starts and ends. So
+pages with thousands of unclosed, nested paragraphs take time in proportion to their size,
+as long as a selector does not ask for the text of each (see ``Selector.mentions``).
 """
 
 from __future__ import annotations
 
+import re
 import sys
 
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -37,6 +44,15 @@ VOID_ELEMENTS = frozenset(
 NON_TEXT_ELEMENTS = frozenset(["script", "style"])
 
 
+@dataclass(frozen=True)
+class Mention:
+    """Texts in which ``pattern`` occurs and that do not start with ``not_prefix``. The
+    pattern is a regular expression whose matches cannot overlap, such as a word."""
+
+    pattern: str
+    not_prefix: str | None = None
+
+
 @dataclass(frozen=True)
 class Selector:
     """Elements to read inside the first container of a page.
@@ -49,6 +65,8 @@ class Selector:
     ``sibling_tag`` turns the selector into a heading walk: each target is a heading
     whose items are its following sibling elements up to the first one that is not a
     ``sibling_tag`` element.
+    With ``mentions``, only the text of the first target is returned and that of the first
+    target for each mention, in document order.
     """
 
     name: str
@@ -58,6 +76,7 @@ class Selector:
     class_token: str | None = None
     attribute: str | None = None
     sibling_tag: str | None = None
+    mentions: tuple[Mention, ...] = ()
 
     def result_type(self) -> T.DataType:
         if self.sibling_tag:
@@ -72,33 +91,43 @@ class Selector:
         return T.ArrayType(T.StringType())
 
 
+class _Text:
+    """The text of a page, collected piece by piece."""
+
+    def __init__(self):
+        self.pieces = []
+        self.length = 0
+
+    def add(self, piece: str) -> None:
+        self.pieces.append(piece)
+        self.length += len(piece)
+
+    def whole(self) -> str:
+        if len(self.pieces) != 1:
+            self.pieces = ["".join(self.pieces)]
+        return self.pieces[0]
+
+
 class _Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "page", "start", "end")
 
-    def __init__(self, tag, attrs, parent):
+    def __init__(self, tag, attrs, parent, page):
         self.tag = tag
         self.attrs = attrs
         self.children = []
         self.parent = parent
+        self.page = page
+        self.start = self.end = page.length
 
     def text(self) -> str:
-        out = []
-        stack = [self]
-        while stack:
-            node = stack.pop()
-            if isinstance(node, str):
-                out.append(node)
-            elif node.tag not in NON_TEXT_ELEMENTS:
-                stack.extend(reversed(node.children))
-        return "".join(out)
+        return self.page.whole()[self.start : self.end]
 
     def iter_descendants(self):
         stack = list(reversed(self.children))
         while stack:
             node = stack.pop()
-            if isinstance(node, _Node):
-                yield node
-                stack.extend(reversed(node.children))
+            yield node
+            stack.extend(reversed(node.children))
 
     def classes(self) -> list[str]:
         value = self.attrs.get("class")
@@ -108,27 +137,45 @@ class _Node:
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = _Node("#document", {}, None)
+        self.page = _Text()
+        self.root = _Node("#document", {}, None, self.page)
         self.open = [self.root]
+        self.open_tags = Counter()
 
-    def handle_starttag(self, tag, attrs):
-        node = _Node(tag, {k: ("" if v is None else v) for k, v in attrs}, self.open[-1])
+    def _add(self, tag, attrs):
+        attrs = {k: ("" if v is None else v) for k, v in attrs}
+        node = _Node(tag, attrs, self.open[-1], self.page)
         self.open[-1].children.append(node)
+        return node
+
+    def handle_starttag(self, tag, attrs):
+        node = self._add(tag, attrs)
         if tag not in VOID_ELEMENTS:
             self.open.append(node)
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
-        node = _Node(tag, {k: ("" if v is None else v) for k, v in attrs}, self.open[-1])
-        self.open[-1].children.append(node)
+        self._add(tag, attrs)
+
+    def _close_last(self):
+        node = self.open.pop()
+        node.end = self.page.length
+        self.open_tags[node.tag] -= 1
+        return node.tag
 
     def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
+        if self.open_tags[tag] > 0:
+            while self._close_last() != tag:
+                pass
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        if self.open[-1].tag not in NON_TEXT_ELEMENTS:
+            self.page.add(data)
+
+    def close(self):
+        super().close()
+        while self.open:
+            self._close_last()
 
 
 def parse_document(html: str) -> _Node:
@@ -157,6 +204,26 @@ def _is_target(node: _Node, selector: Selector) -> bool:
     return True
 
 
+def _mentioning(targets: list[_Node], mentions: tuple[Mention, ...]) -> list[_Node]:
+    """The first target, and the first for each mention, in document order."""
+    if not targets:
+        return []
+    text = targets[0].page.whole()
+    chosen = {0}
+    for mention in mentions:
+        found = [match.span() for match in re.finditer(mention.pattern, text)]
+        starts = [start for start, _ in found]
+        for nth, node in enumerate(targets):
+            at = bisect_left(starts, node.start)
+            if at == len(found):
+                break  # later targets start later
+            excluded = mention.not_prefix and text.startswith(mention.not_prefix, node.start, node.end)
+            if found[at][1] <= node.end and not excluded:
+                chosen.add(nth)
+                break
+    return [targets[nth] for nth in sorted(chosen)]
+
+
 def select(root: _Node, selector: Selector):
     """Apply one selector to a parsed page; None when the container is missing."""
     container = _find_container(root, selector)
@@ -170,14 +237,14 @@ def select(root: _Node, selector: Selector):
             start = siblings.index(heading) + 1
             heading_text = heading.text()
             for sibling in siblings[start:]:
-                if not isinstance(sibling, _Node):
-                    continue
                 if sibling.tag != selector.sibling_tag:
                     break
                 pairs.append({"heading": heading_text, "item": sibling.text()})
         return pairs
     if selector.attribute is not None:
         return [n.attrs[selector.attribute] for n in targets]
+    if selector.mentions:
+        targets = _mentioning(targets, selector.mentions)
     return [n.text() for n in targets]
 
 

@@ -8,12 +8,12 @@ runs as native Spark expressions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rawform.functions.html import Selector, select_elements
+from rawform.functions.html import Mention, Selector, select_elements
 from rawform.functions.text import clean_text, ustrip, url_piece
 from rawform.operators.sequence import previous_in_sequence, sequence_within
 from rawform.sources.responses import accepted_pages
@@ -43,6 +43,11 @@ class CatalogLayout:
     def overview_selector(self) -> Selector:
         return Selector("overview", "div", self.overview, tag="p")
 
+    def release_and_screen_selector(self) -> Selector:
+        """The overview's paragraphs that :func:`release_text` and :func:`screen_text` choose."""
+        mentions = (Mention("released"), Mention("-[iI][nN][cC][hH]", not_prefix="http"))
+        return replace(self.overview_selector(), mentions=mentions)
+
     def spec_title_selector(self) -> Selector:
         return Selector("spec_titles", "div", self.specs_panel, class_token=self.spec_title)
 
@@ -157,7 +162,7 @@ def extract_price(fetches: DataFrame, layout: CatalogLayout = DEFAULT_LAYOUT) ->
 
 
 def extract_release_text(fetches: DataFrame, layout: CatalogLayout = DEFAULT_LAYOUT) -> DataFrame:
-    read = read_pages(accepted_pages(fetches), (layout.overview_selector(),))
+    read = read_pages(accepted_pages(fetches), (layout.release_and_screen_selector(),))
     ps = F.col("doc.overview")
     return read.select(
         "fetch_id", release_text(ps).alias("release_text"), overview_problem(ps).alias("problem")
@@ -165,7 +170,7 @@ def extract_release_text(fetches: DataFrame, layout: CatalogLayout = DEFAULT_LAY
 
 
 def extract_screen_text(fetches: DataFrame, layout: CatalogLayout = DEFAULT_LAYOUT) -> DataFrame:
-    read = read_pages(accepted_pages(fetches), (layout.overview_selector(),))
+    read = read_pages(accepted_pages(fetches), (layout.release_and_screen_selector(),))
     ps = F.col("doc.overview")
     return read.select(
         "fetch_id", screen_text(ps).alias("screen_text"), overview_problem(ps).alias("problem")
@@ -227,7 +232,7 @@ def parse_ads(fetches: DataFrame, layout: CatalogLayout = DEFAULT_LAYOUT) -> Dat
     become an ads row (NULL when it can). One parse per page."""
     keep = ("fetch_id", "load_date", "fetched_at", "url")
     read = read_pages(
-        accepted_pages(fetches), (layout.price_selector(), layout.overview_selector()), keep
+        accepted_pages(fetches), (layout.price_selector(), layout.release_and_screen_selector()), keep
     )
     price, price_problem = price_columns(F.col("doc.price"), layout)
     ps = F.col("doc.overview")

@@ -1,5 +1,7 @@
 """The HTML reader on small pages made up for the tests."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from rawform.functions.html import Selector, read_page, select_elements
@@ -58,6 +60,29 @@ def test_first_container_only_and_empty_container():
     assert read_page(html, (Selector("p", "div", "c", tag="p"),)) == {"p": []}
 
 
+def test_mentions_choose_the_same_paragraphs_as_a_search_through_all():
+    paragraphs = ["First", "http://x 5-inch", "5-Inch <b>rele", "ased</b>", "was released, 6-inch", "released"]
+    page = "<div class='o'>" + "".join(f"<p>{p}</p>" for p in paragraphs) + "</div><p>released</p>"
+    layout = CatalogLayout(overview="o")
+    for html in (page, page.replace("</p>", ""), page.replace("First", ""), "<div class='o'></div>", "<p>released"):
+        every = read_page(html, (layout.overview_selector(),))["overview"]
+        few = read_page(html, (layout.release_and_screen_selector(),))["overview"]
+        assert (every is None) == (few is None) and bool(every) == bool(few)
+        for wanted in (lambda t: "released" in t, lambda t: "-inch" in t.lower() and t[:4] != "http"):
+            assert next(filter(wanted, few or []), None) == next(filter(wanted, every or []), None)
+
+
+def test_unclosed_paragraphs_take_time_in_proportion_to_the_page():
+    def seconds(paragraphs: int) -> float:
+        page = "<div class='o'>" + "<p>some text</b>" * paragraphs + "<p>released"
+        start = time.process_time()
+        read_page(page, (CatalogLayout(overview="o").release_and_screen_selector(),))
+        return time.process_time() - start
+
+    few = min(seconds(5_000) for _ in range(3))
+    assert seconds(50_000) < 40 * few  # a quadratic reader takes 100 times as long
+
+
 def test_heading_walk_merges_and_stops_at_other_elements():
     out = read_page(GOLDEN_PAGE, (SHORT.specs_selector(),))
     assert out["specs"] == [

@@ -34,7 +34,7 @@ from rawform.sources.tables import SCHEMAS
 def landed_stream(spark: SparkSession, folder: str, schema: str, pattern: str = "*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of the Parquet files landing in ``folder`` whose names match ``pattern``,
-    oldest first."""
+    oldest first. ``folder`` may be a pattern itself."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from rawform import runs
 from rawform.plans import catalog, catalog_jobs, okr_api
-from rawform.sources.tables import RAW_TABLES, landed
+from rawform.sources.tables import RAW_TABLES, SCHEMAS, landed
 from rawform.streaming import incremental
 
 RUN_DATE = dt.date(2026, 11, 1)
@@ -115,3 +116,25 @@ def test_a_small_micro_batch_writes_only_the_keys_it_brings(spark, work_dir):
     assert land("b.parquet", 3, [77000000007])[77000000007] == '{"user_id":77000000007,"org_id":3}' and written(1) == 1
     # An older answer that lands late finds the newer one in the stream's state.
     assert land("c.parquet", 1, [77000000007])[77000000007] == '{"user_id":77000000007,"org_id":3}'
+
+
+def land_in_files(table, folder, name, files):
+    """Write a landed table as one file or as a folder of files."""
+    path = f"{folder}/{name}.parquet"
+    if files > 1:
+        table.repartition(files).write.parquet(path)
+    else:
+        os.makedirs(folder, exist_ok=True)
+        pq.write_table(table.toArrow(), path)
+
+
+def test_page_streams_read_tables_of_one_file_and_of_many(spark, work_dir):
+    at = dt.datetime(2026, 11, 1)
+    html = "<html><body>" + "made up for the test " * 50 + "</body></html>"
+    rows = [(i, at.date(), at, f"https://shop/{i % 4}", 200 if i % 3 else 404, html) for i in range(12)]
+    for files in (1, 3):
+        folder = f"{work_dir}/{files}"
+        land_in_files(spark.createDataFrame(rows, SCHEMAS["page_fetches"]), folder, "page_fetches", files)
+        counts = runs.stream_fetch_status_counts(spark, folder).collect()
+        assert {(r.status, r.fetches, r.distinct_urls) for r in counts} == {(200, 8, 4), (404, 4, 4)}
+        assert runs.stream_page_snapshots(spark, folder).count() == 8

@@ -138,3 +138,15 @@ def test_page_streams_read_tables_of_one_file_and_of_many(spark, work_dir):
         counts = runs.stream_fetch_status_counts(spark, folder).collect()
         assert {(r.status, r.fetches, r.distinct_urls) for r in counts} == {(200, 8, 4), (404, 4, 4)}
         assert runs.stream_page_snapshots(spark, folder).count() == 8
+
+
+def test_okr_stream_reads_tables_of_one_file_and_of_many(spark, work_dir):
+    at = dt.datetime(2026, 11, 1)
+    # Answers made up for the test.
+    rows = [(i, at, "https://a/user?page=1", 200, f'{{"data":{{"user":[{{"user_id":{i}}}]}}}}') for i in range(6)]
+    for files in (1, 3):
+        folder = f"{work_dir}/{files}"
+        land_in_files(spark.createDataFrame(rows, SCHEMAS["api_responses"]), folder, "api_responses", files)
+        for name in RAW_TABLES:
+            land_in_files(spark.createDataFrame([], SCHEMAS[name]), folder, name, 1)
+        assert sorted(r.key for r in runs.stream_okr_ingest(spark, folder).collect()) == [*range(6)]

@@ -187,6 +187,53 @@ def test_language_model_base_and_proper_distribution(docs, none):
     assert all(r["n_known"] == 0 and r["train_tokens"] == 0 for r in alone)
 
 
+@pytest.mark.parametrize("per_bucket, most_listed", [(2_000_000, 60_000), (25, 60_000), (25, 12)])
+def test_language_model_counts_every_context(spark, per_bucket, most_listed):
+    # Texts made up for the test; the words of the last are never seen in training.
+    texts = [" ".join(RNG.choices("a b c d".split() + SYLLABLES, k=RNG.randint(0, 40))) for _ in range(40)]
+    texts += ["a b a b a b " * 9, "a b a b", "A b a", None, "", "new words a b new words"]
+    rows = [(i, t, i % 4 > 0 and i < 45) for i, t in enumerate(texts)]
+    split = [(i, ["", "", *(t or "").lower().split(), ""], trains) for i, t, trains in rows]
+    runs, everywhere = Counter(), Counter()
+    for _, words, trains in split:
+        everywhere.update(words[2:-1])
+        for at in range(2, len(words)):
+            for length in (1, 2, 3) if trains else ():
+                runs[tuple(words[at - length + 1 : at + 1])] += 1
+    learnt = {k[0]: n for k, n in runs.items() if len(k) == 1}
+    total, distinct = sum(learnt.values()), len(learnt)
+    listed = {"", *(w for w, n in everywhere.items() if sum(m >= n for m in everywhere.values()) <= most_listed)}
+    others = [n for w, n in learnt.items() if w not in listed]
+
+    def chance(second, last, word):
+        size = learnt.get(last, 0) if last in listed else sum(others) / max(1, len(others))
+        pair, root = max(size, 1) / language_model.SMOOTH, 2 * max(size, 1) ** 0.7
+        before = learnt[""] if (second, last) == ("", "") else runs[second, last]
+        share = (learnt.get(word, 0) + 1) / (total + distinct + 1)
+        seen = pair * runs[second, last, word] + runs[last, word] + root * share
+        return seen / (pair * before + learnt.get(last, 0) + root)
+
+    for context in [("a", "b"), ("", ""), ("", "a"), ("new", "words"), ("ba", "co")]:
+        assert sum(chance(*context, w) for w in [*learnt, "never seen"]) == pytest.approx(1)
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, trains boolean")
+    found = language_model.score_marked(table.withColumn("wanted", F.lit(True)), per_bucket, most_listed).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        words = split[row["doc_id"]][1]
+        wanted = sum(np.log10(chance(*words[at - 2 : at + 1])) for at in range(2, len(words)))
+        base = sum(np.log10((learnt.get(w, 0) + 1) / (total + distinct + 1)) for w in words[2:])
+        assert row["score"] == pytest.approx(wanted, abs=1e-4)
+        assert row["base_score"] == pytest.approx(base, abs=1e-9)
+        assert row["n_known"] == sum(w in learnt for w in words[2:])
+
+
+def test_language_model_learns_rare_contexts_of_a_large_corpus(spark):
+    rows = [(0, prose(9000)), (1, "zig zag zog"), (2, "zig zag zog")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = language_model.score_texts(table.where("doc_id = 1"), table).first()
+    assert found["score"] > found["base_score"] + 3
+
+
 def test_private_data_spans(spark, none):
     # Addresses and numbers made up for the test.
     rows = [
